@@ -41,18 +41,16 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from spark.checkpoint.dir.
+    """The cluster's shared folder for intermediate tables and streaming checkpoints.
 
-    Jobs that write intermediate tables or streaming checkpoints put them
-    there, never in a machine-local temporary folder.
+    It is ``spark.checkpoint.dir`` when the session names one; otherwise a
+    folder under the session's warehouse (``spark.sql.warehouse.dir``),
+    which is shared storage wherever tables are kept.  Never a machine-local
+    temporary folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerloom_work"
     return root.rstrip("/")
 
 
