@@ -1,0 +1,35 @@
+"""Per-id state function for the first-arrival dedupe.
+
+Spark ships this function to its Python workers by value, so executors need
+no installed copy of the package to run it.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+
+def first_arrival(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Emit an id's earliest record the first time the id is seen; never again.
+
+    If the records sharing that earliest arrival disagree, nothing is emitted
+    and the id is still marked as seen.
+    """
+    frames = list(batches)
+    if state.exists:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    first = rows[rows["received_at"] == rows["received_at"].min()].drop_duplicates()
+    state.update((True,))
+    if len(first) == 1:
+        yield first
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
