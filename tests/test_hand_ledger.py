@@ -181,3 +181,11 @@ def test_forecast_only_open_cohorts(mart):
     rows = forecast.breakage_forecast(mart).collect()
     assert [r.cohort_month for r in rows] == [date(2023, 8, 1)]
     assert rows[0].latest_age == 6
+
+
+def test_mart_plan_stays_in_the_jvm_without_cross_joins(stages, capsys):
+    stages.cohort_mart.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "Window" in plan
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert operator not in plan
