@@ -52,8 +52,9 @@ def dedupe_first_arrival(stream: DataFrame, sink: str, checkpoint: str) -> Strea
 
 def close_time(month: str = "activity_month"):
     """Midnight UTC starting the day ``CLOSE_DAYS`` after the month ends."""
-    return F.to_utc_timestamp(
-        F.date_add(F.add_months(F.col(month), 1), CLOSE_DAYS).cast("timestamp"), "UTC"
+    day = F.date_add(F.add_months(F.col(month), 1), CLOSE_DAYS)
+    return F.make_timestamp(
+        F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
     )
 
 
