@@ -107,12 +107,21 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Split both raw extracts into clean and quarantined tables; return the quarantine.
 
-    Writes ``clean_card_issuance``, ``clean_card_redemption`` and
-    ``quarantine`` under a fresh work folder; every raw row lands in exactly
-    one of them.
+    Labelled card rows are written first and read back, so the transaction
+    check against current cards and the three outputs reuse them instead of
+    recomputing the version resolution.  Writes ``clean_card_issuance``,
+    ``clean_card_redemption`` and ``quarantine`` under a fresh work folder;
+    every raw row lands in exactly one of them.
     """
     root = work_dir(spark, "quarantine")
-    clean_cards, clean_reds, quarantine = audits.split_raw_rows(*read_ledger(spark, folder))
+    card_issuance, card_redemption = read_ledger(spark, folder)
+    audits.label_cards(card_issuance).write.parquet(f"{root}/labelled/card_issuance")
+    cards = spark.read.parquet(f"{root}/labelled/card_issuance")
+    audits.label_redemptions(card_redemption, cards).write.parquet(
+        f"{root}/labelled/card_redemption"
+    )
+    reds = spark.read.parquet(f"{root}/labelled/card_redemption")
+    clean_cards, clean_reds, quarantine = audits.split_labelled(cards, reds)
     clean_cards.write.parquet(f"{root}/clean_card_issuance")
     clean_reds.write.parquet(f"{root}/clean_card_redemption")
     quarantine.write.parquet(f"{root}/quarantine")
