@@ -102,3 +102,202 @@ SELECT card_id, months_since_issuance, activity_month, running, issued_amount, c
        CASE WHEN running < 0 THEN 'floor' ELSE 'cap' END AS clamp
 FROM card_balances WHERE running < 0 OR running > issued_amount
 """
+
+# 100 * a / b rounded half away from zero to 2 places, formed in whole cents with integer
+# division so DuckDB never rounds through a double.
+_PCT = """(sign({a}) * sign({b}) *
+    ((20000 * abs(CAST({a} * 100 AS HUGEINT)) + abs(CAST({b} * 100 AS HUGEINT)))
+     // nullif(2 * abs(CAST({b} * 100 AS HUGEINT)), 0)) / 100.0)"""
+
+LIFECYCLE_SUMMARY_SQL = LIFECYCLE_CTES + """
+, totals AS (
+    SELECT CAST(sum(cohort_issued_amount) FILTER (WHERE months_since_issuance = 0) AS DECIMAL(38, 2))
+               AS total_issued,
+           CAST(sum(breakage_amount) AS DECIMAL(38, 2)) AS total_breakage
+    FROM cohort_mart
+)
+SELECT total_issued, total_breakage, CAST(""" + _PCT.format(a="total_breakage", b="total_issued") + """
+       AS DOUBLE) AS breakage_rate_pct
+FROM totals
+"""
+
+SLOWEST_COHORTS_SQL = LIFECYCLE_CTES + """
+SELECT cohort_month, CAST(""" + _PCT.format(a="cumulative_redeemed_amount", b="cohort_issued_amount") + """
+       AS DOUBLE) AS pct_redeemed_by_month_6
+FROM cohort_mart WHERE months_since_issuance = 6
+ORDER BY pct_redeemed_by_month_6 ASC NULLS LAST, cohort_month
+LIMIT 10
+"""
+
+WEIGHTED_REDEMPTION_CURVE_SQL = LIFECYCLE_CTES + """
+SELECT months_since_issuance,
+       CAST(sum(cumulative_redeemed_amount) AS DOUBLE)
+           / nullif(CAST(sum(cohort_issued_amount) AS DOUBLE), 0) AS redemption_rate
+FROM cohort_mart GROUP BY months_since_issuance
+"""
+
+BI_MEASURES_SQL = LIFECYCLE_CTES + """
+SELECT cohort_month,
+       CAST(sum(cumulative_redeemed_amount) AS DOUBLE)
+           / nullif(CAST(sum(cohort_issued_amount) AS DOUBLE), 0) AS redemption_rate,
+       CAST(sum(breakage_amount) AS DOUBLE)
+           / nullif(CAST(sum(cohort_issued_amount) AS DOUBLE), 0) AS breakage_rate,
+       CAST(sum(redeemed_amount_this_month) AS DECIMAL(38, 2)) AS redeemed_this_month
+FROM cohort_mart GROUP BY cohort_month
+"""
+
+BI_MEASURES_UNSLICED_SQL = LIFECYCLE_CTES + """
+SELECT CAST(sum(cumulative_redeemed_amount) AS DOUBLE)
+           / nullif(CAST(sum(cohort_issued_amount) AS DOUBLE), 0) AS redemption_rate,
+       CAST(sum(breakage_amount) AS DOUBLE)
+           / nullif(CAST(sum(cohort_issued_amount) AS DOUBLE), 0) AS breakage_rate,
+       CAST(sum(redeemed_amount_this_month) AS DECIMAL(38, 2)) AS redeemed_this_month
+FROM cohort_mart
+"""
+
+KPI_SUMMARY_SQL = LIFECYCLE_CTES + """
+, per_cohort AS (
+    SELECT cohort_month,
+           sum(cohort_issued_amount) FILTER (WHERE months_since_issuance = 0) AS issued,
+           arg_max(cumulative_redeemed_amount, activity_month) AS redeemed,
+           sum(breakage_amount) AS breakage
+    FROM cohort_mart GROUP BY cohort_month
+), totals AS (
+    SELECT CAST(sum(issued) AS DECIMAL(38, 2)) AS total_issued,
+           CAST(sum(redeemed) AS DECIMAL(38, 2)) AS total_redeemed,
+           CAST(sum(breakage) AS DECIMAL(38, 2)) AS total_breakage
+    FROM per_cohort
+)
+SELECT total_issued, total_redeemed, total_breakage,
+       CAST(total_breakage AS DOUBLE) / nullif(CAST(total_issued AS DOUBLE), 0) * 100 AS breakage_rate,
+       (SELECT CAST(count(*) AS BIGINT) FROM current_cards WHERE status = 'ACTIVE') AS active_cards
+FROM totals
+"""
+
+COHORT_MART_BY_CURRENCY_SQL = LIFECYCLE_CTES + """
+SELECT a.currency, b.cohort_month, b.activity_month,
+       CAST(min(b.months_since_issuance) AS SMALLINT) AS months_since_issuance,
+       CAST(count(*) AS INTEGER) AS cards_issued_in_cohort,
+       CAST(sum(b.issued_amount) AS DECIMAL(14, 2)) AS cohort_issued_amount,
+       CAST(sum(b.month_redeemed) AS DECIMAL(14, 2)) AS redeemed_amount_this_month,
+       CAST(sum(b.cumulative_redeemed) AS DECIMAL(14, 2)) AS cumulative_redeemed_amount,
+       CAST(sum(b.remaining_balance) AS DECIMAL(14, 2)) AS remaining_balance,
+       bool_or(b.is_expiration_month) AS is_expired,
+       CAST(sum(b.breakage_amount) AS DECIMAL(14, 2)) AS breakage_amount
+FROM card_balances b JOIN active_cards a ON a.card_id = b.card_id
+GROUP BY a.currency, b.cohort_month, b.activity_month
+"""
+
+CARD_LATEST_BALANCE_SQL = LIFECYCLE_CTES + """
+SELECT card_id, customer_id, cohort_month, issued_amount, activity_month AS last_activity_month,
+       months_since_issuance, cumulative_redeemed, remaining_balance,
+       months_since_issuance = 23 AS is_expired
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY months_since_issuance DESC) AS rn
+    FROM card_balances
+) WHERE rn = 1
+"""
+
+UPCOMING_BREAKAGE_SCHEDULE_SQL = LIFECYCLE_CTES + """
+SELECT cohort_month, CAST(cohort_month + INTERVAL 23 MONTH AS DATE) AS expiry_month,
+       months_since_issuance AS age_now, remaining_balance AS open_balance
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY cohort_month ORDER BY months_since_issuance DESC) AS rn
+    FROM cohort_mart
+) WHERE rn = 1 AND months_since_issuance < 23
+"""
+
+_REASONED_SQL = """
+, reasoned AS (
+    SELECT r.*, c.cohort_month,
+           (year(r.redemption_date) - year(c.cohort_month)) * 12
+               + (month(r.redemption_date) - month(c.cohort_month)) AS age,
+           CASE WHEN r.card_id NOT IN (SELECT card_id FROM current_cards) THEN 'no_card'
+                WHEN c.card_id IS NULL THEN 'inactive_card'
+                WHEN (year(r.redemption_date) - year(c.cohort_month)) * 12
+                     + (month(r.redemption_date) - month(c.cohort_month)) < 0 THEN 'before_cohort'
+                WHEN (year(r.redemption_date) - year(c.cohort_month)) * 12
+                     + (month(r.redemption_date) - month(c.cohort_month)) > 23 THEN 'after_expiry'
+                ELSE 'counted' END AS reason
+    FROM clean_redemptions r LEFT JOIN active_cards c ON c.card_id = r.card_id
+)
+"""
+
+LEDGER_TO_MART_RECONCILIATION_SQL = LIFECYCLE_CTES + _REASONED_SQL + """
+SELECT reason, CAST(count(*) AS BIGINT) AS rows, CAST(sum(redemption_amount) AS DECIMAL(38, 2)) AS amount
+FROM reasoned GROUP BY reason
+"""
+
+UNATTRIBUTED_REDEMPTIONS_SQL = LIFECYCLE_CTES + _REASONED_SQL + """
+SELECT redemption_id, card_id, redemption_date, redemption_amount, reason,
+       CAST(CASE WHEN reason IN ('before_cohort', 'after_expiry') THEN age END AS INTEGER) AS age
+FROM reasoned WHERE reason <> 'counted'
+"""
+
+TIME_TO_FIRST_REDEMPTION_SQL = LIFECYCLE_CTES + """
+, firsts AS (
+    SELECT c.card_id, c.cohort_month,
+           min((year(r.redemption_date) - year(c.cohort_month)) * 12
+               + (month(r.redemption_date) - month(c.cohort_month)))
+               FILTER (WHERE r.redemption_amount > 0
+                       AND (year(r.redemption_date) - year(c.cohort_month)) * 12
+                           + (month(r.redemption_date) - month(c.cohort_month)) BETWEEN 0 AND 23)
+               AS first_age
+    FROM active_cards c LEFT JOIN clean_redemptions r ON r.card_id = c.card_id
+    GROUP BY c.card_id, c.cohort_month
+)
+SELECT cohort_month, CAST(first_age AS SMALLINT) AS first_age, CAST(count(*) AS BIGINT) AS cards
+FROM firsts GROUP BY cohort_month, first_age
+"""
+
+AUDIT_NOT_NULL_SQL = """
+SELECT 'card_issuance' AS table_name, c AS column_name, CAST(n AS BIGINT) AS null_rows
+FROM (SELECT count(*) FILTER (WHERE card_id IS NULL) AS card_id,
+             count(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+             count(*) FILTER (WHERE issuance_date IS NULL) AS issuance_date,
+             count(*) FILTER (WHERE issued_amount IS NULL) AS issued_amount,
+             count(*) FILTER (WHERE currency IS NULL) AS currency,
+             count(*) FILTER (WHERE status IS NULL) AS status
+      FROM card_issuance) UNPIVOT (n FOR c IN (card_id, customer_id, issuance_date, issued_amount, currency, status))
+UNION ALL
+SELECT 'card_redemption', c, CAST(n AS BIGINT)
+FROM (SELECT count(*) FILTER (WHERE redemption_id IS NULL) AS redemption_id,
+             count(*) FILTER (WHERE card_id IS NULL) AS card_id,
+             count(*) FILTER (WHERE redemption_date IS NULL) AS redemption_date,
+             count(*) FILTER (WHERE redemption_amount IS NULL) AS redemption_amount
+      FROM card_redemption) UNPIVOT (n FOR c IN (redemption_id, card_id, redemption_date, redemption_amount))
+"""
+
+AUDIT_LENGTHS_SQL = """
+WITH cells AS (
+    SELECT 'card_issuance' AS table_name, 'card_id' AS column_name, card_id AS value, 20 AS lim FROM card_issuance
+    UNION ALL SELECT 'card_issuance', 'customer_id', customer_id, 20 FROM card_issuance
+    UNION ALL SELECT 'card_issuance', 'currency', currency, 3 FROM card_issuance
+    UNION ALL SELECT 'card_issuance', 'status', status, 10 FROM card_issuance
+    UNION ALL SELECT 'card_redemption', 'redemption_id', redemption_id, 30 FROM card_redemption
+    UNION ALL SELECT 'card_redemption', 'card_id', card_id, 20 FROM card_redemption
+)
+SELECT table_name, column_name, value, CAST(length(value) AS INTEGER) AS length, CAST(count(*) AS BIGINT) AS rows
+FROM cells WHERE length(value) > lim GROUP BY table_name, column_name, value
+"""
+
+AUDIT_DUPLICATE_REDEMPTIONS_SQL = """
+SELECT redemption_id, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT (redemption_id, card_id, redemption_date, redemption_amount)) AS BIGINT) AS versions,
+       count(DISTINCT (redemption_id, card_id, redemption_date, redemption_amount)) > 1 AS conflicting
+FROM card_redemption GROUP BY redemption_id HAVING count(*) > 1
+"""
+
+TOP_BREAKAGE_CUSTOMERS_SQL = LIFECYCLE_CTES + """
+, latest AS (
+    SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY months_since_issuance DESC) AS rn,
+           sum(breakage_amount) OVER (PARTITION BY card_id) AS card_breakage
+    FROM card_balances
+)
+SELECT customer_id, CAST(count(*) AS BIGINT) AS cards,
+       CAST(sum(card_breakage) AS DECIMAL(38, 2)) AS breakage
+FROM latest WHERE rn = 1 AND customer_id IS NOT NULL
+GROUP BY customer_id
+ORDER BY breakage DESC, customer_id
+LIMIT 10
+"""

@@ -24,6 +24,22 @@ CASES = [
     ("audit_foreign_key", reports_sql.AUDIT_FOREIGN_KEY_SQL),
     ("customer_rollup", reports_sql.CUSTOMER_ROLLUP_SQL),
     ("clamp_exceptions", reports_sql.CLAMP_EXCEPTIONS_SQL),
+    ("lifecycle_summary", reports_sql.LIFECYCLE_SUMMARY_SQL),
+    ("slowest_cohorts", reports_sql.SLOWEST_COHORTS_SQL),
+    ("weighted_redemption_curve", reports_sql.WEIGHTED_REDEMPTION_CURVE_SQL),
+    ("bi_measures", reports_sql.BI_MEASURES_SQL),
+    ("bi_measures_unsliced", reports_sql.BI_MEASURES_UNSLICED_SQL),
+    ("kpi_summary", reports_sql.KPI_SUMMARY_SQL),
+    ("cohort_mart_by_currency", reports_sql.COHORT_MART_BY_CURRENCY_SQL),
+    ("card_latest_balance", reports_sql.CARD_LATEST_BALANCE_SQL),
+    ("upcoming_breakage_schedule", reports_sql.UPCOMING_BREAKAGE_SCHEDULE_SQL),
+    ("ledger_to_mart_reconciliation", reports_sql.LEDGER_TO_MART_RECONCILIATION_SQL),
+    ("unattributed_redemptions", reports_sql.UNATTRIBUTED_REDEMPTIONS_SQL),
+    ("time_to_first_redemption", reports_sql.TIME_TO_FIRST_REDEMPTION_SQL),
+    ("audit_not_null", reports_sql.AUDIT_NOT_NULL_SQL),
+    ("audit_lengths", reports_sql.AUDIT_LENGTHS_SQL),
+    ("audit_duplicate_redemptions", reports_sql.AUDIT_DUPLICATE_REDEMPTIONS_SQL),
+    ("top_breakage_customers", reports_sql.TOP_BREAKAGE_CUSTOMERS_SQL),
 ]
 
 
