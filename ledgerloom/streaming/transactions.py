@@ -1,8 +1,8 @@
 """Streaming jobs over the live transaction feed.
 
 * ``dedupe_first_arrival``: pass each redemption_id on once, with its
-  earliest-received record; the per-id "seen" flag lives in Spark's state
-  store, so state lookups cost one key per arriving id.
+  earliest-received record; the per-id state is a streaming aggregation in
+  Spark's state store, so state lookups cost one key per arriving id.
 * ``monthly_nets``: net redeemed per calendar month with a close 35 days
   after month end; records received after the close are counted as late.
 * ``card_totals``: live per-card running totals as a streaming aggregation.
@@ -17,39 +17,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerloom import schemas
 from ledgerloom.functions.columns import month_floor
-from ledgerloom.streaming.first_arrival import first_arrival
 
 # A month closes at midnight UTC this many days after it ends.
 CLOSE_DAYS = 35
 
 
-def dedupe_first_arrival(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Start the dedupe query: ``stream`` of transaction records into a Parquet sink.
+def _first_state(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation per redemption_id: earliest record, conflict witness, last arrival.
 
-    Records sharing an id's earliest arrival but disagreeing mean the id is
-    never passed on.  Requires arrivals in received_at order.
+    ``lo`` is the earliest arrival with its smallest record and ``hi`` the
+    earliest arrival (largest negated time) with its largest record; the two
+    records differ exactly when the earliest deliveries disagree.
     """
-    deduped = stream.groupBy("redemption_id").applyInPandasWithState(
-        first_arrival,
-        outputStructType=schemas.CARD_REDEMPTION,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    content = [c for c in schemas.CARD_REDEMPTION.names if c not in ("redemption_id", "received_at")]
+    return stream.groupBy("redemption_id").agg(
+        F.min(F.struct(F.col("received_at").alias("_at"), *content)).alias("lo"),
+        F.max(F.struct((-F.unix_micros("received_at")).alias("_neg"), *content)).alias("hi"),
+        F.max("received_at").alias("_last"),
     )
+
+
+def dedupe_first_arrival(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Start the dedupe query: pass each redemption_id on once, with its earliest record.
+
+    The per-id state is a streaming aggregation in Spark's state store (no
+    Python per record).  Arrivals come in received_at order, so an id arrives
+    for the first time in batch N exactly when its earliest arrival is later
+    than the last arrival of batch N-1; only those ids are written, under
+    ``root/emitted/batch_id=N``.  Each batch also records its last arrival
+    under ``root/progress``; a re-run of batch N reads only earlier progress
+    and overwrites its own partitions, so restarts neither repeat nor lose
+    an id.  Ids whose earliest deliveries disagree are never passed on.
+    """
+    content = [c for c in schemas.CARD_REDEMPTION.names if c not in ("redemption_id", "received_at")]
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            done = (
+                spark.read.parquet(f"{root}/progress")
+                .where(F.col("batch_id") < batch_id)
+                .agg(F.max("last_arrival"))
+                .first()[0]
+            )
+        except Exception:
+            done = None
+        agreed = F.lit(True)
+        for c in content:
+            agreed = agreed & F.col(f"lo.{c}").eqNullSafe(F.col(f"hi.{c}"))
+        new = F.lit(True) if done is None else F.col("lo._at") > F.lit(done)
+        batch.where(new & agreed).select(
+            "redemption_id",
+            *[F.col(f"lo.{c}").alias(c) for c in content],
+            F.col("lo._at").alias("received_at"),
+        ).write.mode("overwrite").parquet(f"{root}/emitted/batch_id={batch_id}")
+        batch.agg(F.max("_last").alias("last_arrival")).write.mode("overwrite").parquet(
+            f"{root}/progress/batch_id={batch_id}"
+        )
+
     return (
-        deduped.writeStream.format("parquet")
-        .option("path", sink)
+        _first_state(stream)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(emit)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_emitted(spark: SparkSession, root: str) -> DataFrame:
+    """Every record the dedupe query has passed on."""
+    return spark.read.parquet(f"{root}/emitted").select(*schemas.CARD_REDEMPTION.names)
+
+
 def close_time(month: str = "activity_month"):
     """Midnight UTC starting the day ``CLOSE_DAYS`` after the month ends."""
     day = F.date_add(F.add_months(F.col(month), 1), CLOSE_DAYS)
