@@ -8,43 +8,53 @@ disagree, the id is ambiguous and left out rather than guessed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _version_summary(df: DataFrame, key: str, arrival: str, latest: bool) -> DataFrame:
+    """Per key: the winning arrival's largest and smallest record.
+
+    For the latest version, ``hi`` is the greatest (arrival, record) and
+    ``lo`` the smallest (-arrival, record): both sit at the latest arrival,
+    and their records differ exactly when the deliveries there disagree.  For
+    the earliest version the signs swap.  min and max aggregate partially on
+    the map side, so a key delivered a huge number of times is reduced to one
+    row per task before the shuffle; no group is ever gathered whole.
+    """
+    content = [c for c in df.columns if c not in (key, arrival)]
+    micros = F.unix_micros(arrival)
+    first = F.struct(F.col(arrival).alias("_at"), *content)
+    other = F.struct((-micros).alias("_neg"), *content)
+    if latest:
+        hi, lo = F.max(first), F.min(other)
+    else:
+        hi, lo = F.min(first), F.max(other)
+    return df.groupBy(key).agg(hi.alias("_hi"), lo.alias("_lo"))
+
+
+def _resolved(df: DataFrame, key: str, arrival: str, latest: bool) -> DataFrame:
+    content = [c for c in df.columns if c not in (key, arrival)]
+    agreed = F.lit(True)
+    for c in content:
+        agreed = agreed & F.col(f"_hi.{c}").eqNullSafe(F.col(f"_lo.{c}"))
+    summary = _version_summary(df, key, arrival, latest)
+    return summary.where(agreed).select(
+        key, *[F.col(f"_hi.{c}").alias(c) for c in content], F.col("_hi._at").alias(arrival)
+    ).select(df.columns)
+
+
 def latest_version(df: DataFrame, key: str, arrival: str = "received_at") -> DataFrame:
     """One row per key: its record with the greatest arrival.
 
     Identical records at that arrival count once; differing ones drop the key.
-    One shuffle on the key: the window, the de-duplication and the conflict
-    count all reuse its partitioning.
     """
-    columns = df.columns
-    by_key = Window.partitionBy(key)
-    latest = df.withColumn("_latest", F.max(arrival).over(by_key)).where(
-        F.col(arrival) == F.col("_latest")
-    )
-    distinct = latest.drop("_latest").dropDuplicates(columns)
-    return (
-        distinct.withColumn("_versions", F.count(F.lit(1)).over(by_key))
-        .where(F.col("_versions") == 1)
-        .select(columns)
-    )
+    return _resolved(df, key, arrival, latest=True)
 
 
 def earliest_version(df: DataFrame, key: str, arrival: str = "received_at") -> DataFrame:
     """One row per key: its record with the smallest arrival, dropped on a tie that disagrees."""
-    columns = df.columns
-    by_key = Window.partitionBy(key)
-    first = df.withColumn("_first", F.min(arrival).over(by_key)).where(
-        F.col(arrival) == F.col("_first")
-    )
-    distinct = first.drop("_first").dropDuplicates(columns)
-    return (
-        distinct.withColumn("_versions", F.count(F.lit(1)).over(by_key))
-        .where(F.col("_versions") == 1)
-        .select(columns)
-    )
+    return _resolved(df, key, arrival, latest=False)
 
 
 def current_cards(card_issuance: DataFrame) -> DataFrame:

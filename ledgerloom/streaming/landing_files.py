@@ -12,7 +12,7 @@ its lines are reported as conflicting_key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,12 +42,10 @@ def ingest_landing_stream(stream: DataFrame, root: str, checkpoint: str) -> Stre
 
 
 def _records_with_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    feed = landing.REDEMPTION
     records = spark.read.parquet(f"{root}/records")
-    record = F.struct(*[F.col(c) for c in feed.columns])
-    by_key = Window.partitionBy(feed.key)
-    return records.withColumn(
-        "_conflict", ~F.min(record).over(by_key).eqNullSafe(F.max(record).over(by_key))
+    conflicts = landing.key_conflicts(records, landing.REDEMPTION)
+    return records.join(conflicts, landing.REDEMPTION.key, "left").withColumn(
+        "_conflict", F.coalesce(F.col("_conflict"), F.lit(False))
     )
 
 
