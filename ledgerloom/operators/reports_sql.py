@@ -301,3 +301,43 @@ GROUP BY customer_id
 ORDER BY breakage DESC, customer_id
 LIMIT 10
 """
+
+REDEMPTION_CURVE_SQL = LIFECYCLE_CTES + """
+SELECT months_since_issuance,
+       CAST(round(avg(CAST(cumulative_redeemed_amount AS DECIMAL(38, 10)) * 100
+                      / nullif(cohort_issued_amount, 0)), 2) AS DOUBLE) AS avg_pct_redeemed
+FROM cohort_mart GROUP BY months_since_issuance
+"""
+
+
+def _triangle_sql(ages: int) -> str:
+    cells = ",\n".join(
+        f"       CAST(sum(cumulative_redeemed_amount) FILTER (WHERE months_since_issuance = {a}) AS DOUBLE)"
+        f" / nullif(issued0, 0) * 100 AS m{a}"
+        for a in range(ages)
+    )
+    return (
+        LIFECYCLE_CTES
+        + """
+, issued AS (
+    SELECT cohort_month,
+           CAST(sum(cohort_issued_amount) FILTER (WHERE months_since_issuance = 0) AS DOUBLE) AS issued0
+    FROM cohort_mart GROUP BY cohort_month
+)
+SELECT m.cohort_month,
+"""
+        + cells
+        + """
+FROM cohort_mart m JOIN issued i USING (cohort_month)
+GROUP BY m.cohort_month, i.issued0
+"""
+    )
+
+
+COHORT_MATRIX_FULL_SQL = _triangle_sql(24)
+
+COHORT_MATRIX_SQL = (
+    "SELECT strftime(cohort_month, '%Y-%m') AS cohort, * EXCLUDE (cohort_month) FROM ("
+    + _triangle_sql(13)
+    + ") ORDER BY cohort_month DESC LIMIT 14"
+)

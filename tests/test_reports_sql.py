@@ -40,6 +40,9 @@ CASES = [
     ("audit_lengths", reports_sql.AUDIT_LENGTHS_SQL),
     ("audit_duplicate_redemptions", reports_sql.AUDIT_DUPLICATE_REDEMPTIONS_SQL),
     ("top_breakage_customers", reports_sql.TOP_BREAKAGE_CUSTOMERS_SQL),
+    ("redemption_curve", reports_sql.REDEMPTION_CURVE_SQL),
+    ("cohort_matrix_full", reports_sql.COHORT_MATRIX_FULL_SQL),
+    ("cohort_matrix", reports_sql.COHORT_MATRIX_SQL),
 ]
 
 
