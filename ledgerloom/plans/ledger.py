@@ -191,6 +191,11 @@ def breakage_propensity(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.breakage_propensity(st.card_balances, st.clean_redemptions)
 
 
+def dormant_balances(spark: SparkSession, folder: str) -> DataFrame:
+    st = stages(spark, folder)
+    return forecast.dormant_balances(st.card_balances, st.clean_redemptions)
+
+
 def audit_duplicate_cards(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_duplicate_cards(read_card_issuance(spark, folder))
 

@@ -189,3 +189,34 @@ def test_mart_plan_stays_in_the_jvm_without_cross_joins(stages, capsys):
     assert "Window" in plan
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert operator not in plan
+
+
+def test_dormant_balances(spark):
+    from datetime import datetime, timezone
+
+    from ledgerloom import schemas
+    from tests.ledger_fixture import issuance_rows, redemption_rows
+
+    # Made-up cards: D1 spent at age 1 and then idle; D2 never spent; D3 spent recently;
+    # D4 fully spent; a later record on D5 moves the horizon to 2023-03.
+    cards = [
+        ("D1", "U1", "2022-01-10", "100.00", "USD", "ACTIVE"),
+        ("D2", "U2", "2022-06-10", "50.00", "USD", "ACTIVE"),
+        ("D3", "U3", "2022-01-10", "80.00", "USD", "ACTIVE"),
+        ("D4", "U4", "2022-01-10", "20.00", "USD", "ACTIVE"),
+        ("D5", "U5", "2023-03-01", "10.00", "USD", "ACTIVE"),
+    ]
+    txs = [
+        ("D1-R1", "D1", "2022-02-05", "30.00"),
+        ("D3-R1", "D3", "2023-01-05", "10.00"),
+        ("D4-R1", "D4", "2022-02-05", "20.00"),
+    ]
+    arrival = datetime(2023, 4, 1, tzinfo=timezone.utc)
+    issuance = spark.createDataFrame(issuance_rows(cards, arrival), schemas.CARD_ISSUANCE)
+    redemption = spark.createDataFrame(redemption_rows(txs, arrival), schemas.CARD_REDEMPTION)
+    st = lifecycle.build_stages(issuance, redemption)
+    rows = {
+        r.card_id: (r.months_since_issuance, r.months_idle, r.remaining_balance)
+        for r in forecast.dormant_balances(st.card_balances, st.clean_redemptions).collect()
+    }
+    assert rows == {"D1": (14, 13, Decimal("70.00"))}
