@@ -58,24 +58,6 @@ def fraction(numerator: str | Column, denominator: str | Column) -> Column:
     return F.when(d != 0, col(numerator).cast(T.DoubleType()) / d)
 
 
-def percent(numerator: str | Column, denominator: str | Column) -> Column:
-    """100 * n / d as an unrounded double; null when d is 0 or null."""
-    return fraction(numerator, denominator) * 100
-
-
-def money_text(c: str | Column) -> Column:
-    """Money as plain text with exactly two decimals and no separators."""
-    return col(c).cast(T.DecimalType(38, 2)).cast(T.StringType())
-
-
-def same_record(columns: list[str], left: str, right: str) -> Column:
-    """True when two aliased rows agree on every column, nulls equal to nulls."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond
-
-
 def to_cents(c: str | Column) -> Column:
     """A money amount with two decimals as an exact count of cents (bigint).
 
