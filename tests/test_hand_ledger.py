@@ -220,3 +220,10 @@ def test_dormant_balances(spark):
         for r in forecast.dormant_balances(st.card_balances, st.clean_redemptions).collect()
     }
     assert rows == {"D1": (14, 13, Decimal("70.00"))}
+
+
+def test_resolution_aggregates_map_side(stages, capsys):
+    stages.clean_redemptions.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "partial_max" in plan and "partial_min" in plan
+    assert "Window" not in plan
