@@ -51,6 +51,18 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append_rows(df: DataFrame, path: str, schema: T.StructType) -> None:
+    """Append rows to a raw Parquet table, bound to ``schema`` by column name.
+
+    Columns are selected and cast by name, so a source with another column
+    order or extra columns still lands in the table's layout; a cast that
+    cannot hold a value fails the append instead of storing a wrong value.
+    """
+    df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode(
+        "append"
+    ).parquet(path)
+
+
 def mart_csv_lines(mart: DataFrame) -> DataFrame:
     """The mart as CSV text: one ``line`` per row, with ``_order`` for sorting.
 

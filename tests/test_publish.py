@@ -29,3 +29,24 @@ def test_rerun_and_failed_run(spark, tmp_path):
         sinks.publish_table(failing, root)
     assert sinks.current_version(spark, root) == second
     assert sinks.read_table(spark, root).count() == 31
+
+
+def test_append_rows_binds_by_name(spark, tmp_path):
+    from datetime import date, datetime, timezone
+    from decimal import Decimal
+
+    from ledgerloom import schemas
+
+    path = str(tmp_path / "card_redemption")
+    when = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    # Made-up transactions delivered with their columns in another order plus an extra one.
+    first = spark.createDataFrame(
+        [("VC-1", "T1", Decimal("5.00"), date(2024, 1, 2), when, "term-9")],
+        "card_id string, redemption_id string, redemption_amount decimal(10,2), "
+        "redemption_date date, received_at timestamp, terminal_id string",
+    )
+    sinks.append_rows(first, path, schemas.CARD_REDEMPTION)
+    sinks.append_rows(first.withColumn("redemption_id", F.lit("T2")), path, schemas.CARD_REDEMPTION)
+    stored = spark.read.parquet(path)
+    assert stored.columns == schemas.CARD_REDEMPTION.names
+    assert sorted(r.redemption_id for r in stored.collect()) == ["T1", "T2"]
