@@ -64,7 +64,7 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType) -> None:
 
 
 def mart_csv_lines(mart: DataFrame) -> DataFrame:
-    """The mart as CSV text: one ``line`` per row, with ``_order`` for sorting.
+    """The mart as CSV text: one ``line`` per row, with its key kept for sorting.
 
     Fields in the fixed export order, unquoted; dates yyyy-MM-dd, money with
     two decimals, is_expired as True or False.
