@@ -417,8 +417,18 @@ def redemption_amount_quantiles(
     (exact card id).  n is exact; the percentiles come from Spark's
     mergeable quantile sketch, so no group is ever gathered in one place.
     """
-    spends = clean.where(F.col("redemption_amount") > 0).join(
-        cards.select("card_id", "currency"), "card_id"
+    # Identical spends of a card fold to one (card, amount, count) row before the
+    # join, so a card with a huge number of small spends stays a few rows.
+    folded = (
+        clean.where(F.col("redemption_amount") > 0)
+        .groupBy("card_id", "redemption_amount")
+        .agg(F.count(F.lit(1)).alias("_times"))
+    )
+    spends = folded.join(cards.select("card_id", "currency"), "card_id").select(
+        "currency",
+        F.explode(F.array_repeat("redemption_amount", F.col("_times").cast("int"))).alias(
+            "redemption_amount"
+        ),
     )
     q = F.percentile_approx("redemption_amount", [0.5, 0.9, 0.99], accuracy)
     return (
