@@ -119,6 +119,9 @@ def monthly_nets(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuer
             F.sum(F.when(~on_time, amount)).alias("late_amount"),
         )
         partial.write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
+        batch.agg(F.max("received_at").alias("seen_until")).write.mode("overwrite").parquet(
+            f"{root}/progress/batch_id={batch_id}"
+        )
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -128,10 +131,15 @@ def monthly_nets(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuer
     )
 
 
-def read_monthly_nets(spark: SparkSession, root: str) -> DataFrame:
-    """Totals per month over every committed batch; zero where nothing counted."""
+def read_monthly_nets(spark: SparkSession, root: str, closed_only: bool = False) -> DataFrame:
+    """Totals per month over every committed batch; zero where nothing counted.
+
+    With ``closed_only`` only months whose close has passed, judged by the
+    latest arrival processed so far, are returned: the months a live report
+    can publish as final (late records still add to their late totals).
+    """
     zero = F.lit(0).cast(schemas.TOTAL_MONEY)
-    return (
+    totals = (
         spark.read.parquet(f"{root}/partials")
         .groupBy("activity_month")
         .agg(
@@ -141,6 +149,10 @@ def read_monthly_nets(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce(F.sum("late_amount").cast(schemas.TOTAL_MONEY), zero).alias("late_amount"),
         )
     )
+    if not closed_only:
+        return totals
+    seen = spark.read.parquet(f"{root}/progress").agg(F.max("seen_until")).scalar()
+    return totals.where(close_time() <= seen)
 
 
 def card_totals(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
