@@ -50,3 +50,29 @@ def test_append_rows_binds_by_name(spark, tmp_path):
     stored = spark.read.parquet(path)
     assert stored.columns == schemas.CARD_REDEMPTION.names
     assert sorted(r.redemption_id for r in stored.collect()) == ["T1", "T2"]
+
+
+def test_stage_views_and_dashboard(spark, data_dir):
+    from ledgerloom.plans import ledger, publish
+
+    folder = str(data_dir / "sf0.001")
+    views = {r.view_name: r.row_count for r in publish.sql_stage_views(spark, folder).collect()}
+    st = ledger.stages(spark, folder)
+    assert views["cohort_monthly"] == st.cohort_mart.count()
+    assert views["card_month_capped"] == st.card_balances.count()
+    assert views["horizon"] == 1
+    assert spark.sql("SELECT count(*) FROM card_month_spine").first()[0] == views["card_month_spine"]
+    charts = {r.chart: r.rows for r in publish.dashboard_refresh(spark, folder).collect()}
+    assert charts["kpi_labels"] == 5
+    assert charts["cohort_matrix"] == min(14, st.cohort_mart.select("cohort_month").distinct().count())
+    assert charts["currency_breakdown"] == ledger.currency_breakdown(spark, folder).count()
+
+
+def test_mart_refresh_returns_the_mart(spark, data_dir):
+    from ledgerloom.plans import ledger, publish
+
+    folder = str(data_dir / "sf0.001")
+    stored = publish.mart_refresh(spark, folder)
+    built = ledger.cohort_mart(spark, folder)
+    assert stored.columns == built.columns
+    assert stored.exceptAll(built).count() == 0 and built.exceptAll(stored).count() == 0
