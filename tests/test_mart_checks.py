@@ -76,3 +76,23 @@ def test_reconcile_lists_each_difference(mart):
 
 def test_reconcile_of_identical_marts_is_empty(mart):
     assert audits.mart_reconcile(mart, mart).count() == 0
+
+
+def test_reconciliation_laws_on_stored_tables(spark, data_dir):
+    from ledgerloom.plans import ledger as jobs
+
+    folder = str(data_dir / "odd")
+    recon = {r.reason: (r.rows, r.amount) for r in jobs.ledger_to_mart_reconciliation(spark, folder).collect()}
+    left_out = (
+        jobs.unattributed_redemptions(spark, folder)
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("redemption_amount").alias("amount"))
+        .collect()
+    )
+    assert {r.reason: (r.rows, r.amount) for r in left_out} == {
+        k: v for k, v in recon.items() if k != "counted"
+    }
+    mart_total = jobs.cohort_mart(spark, folder).agg(F.sum("redeemed_amount_this_month")).first()[0]
+    assert recon["counted"][1] == mart_total
+    clean_rows = jobs.clean_redemptions(spark, folder).count()
+    assert sum(rows for rows, _ in recon.values()) == clean_rows
