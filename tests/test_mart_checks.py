@@ -96,3 +96,24 @@ def test_reconciliation_laws_on_stored_tables(spark, data_dir):
     assert recon["counted"][1] == mart_total
     clean_rows = jobs.clean_redemptions(spark, folder).count()
     assert sum(rows for rows, _ in recon.values()) == clean_rows
+
+
+def test_card_and_buyer_views_agree(spark, data_dir):
+    from ledgerloom.plans import ledger as jobs
+
+    folder = str(data_dir / "odd")
+    latest = jobs.card_latest_balance(spark, folder).agg(
+        F.count(F.lit(1)).alias("cards"),
+        F.sum("issued_amount").alias("issued"),
+        F.sum("cumulative_redeemed").alias("redeemed"),
+    ).first()
+    buyers = jobs.customer_rollup(spark, folder).agg(
+        F.sum("cards").alias("cards"),
+        F.sum("issued").alias("issued"),
+        F.sum("redeemed").alias("redeemed"),
+        F.sum("breakage").alias("breakage"),
+    ).first()
+    assert (latest.cards, latest.issued, latest.redeemed) == (buyers.cards, buyers.issued, buyers.redeemed)
+    mart_breakage = jobs.cohort_mart(spark, folder).agg(F.sum("breakage_amount")).first()[0]
+    assert buyers.breakage == mart_breakage
+    assert latest.cards == jobs.active_cards(spark, folder).count()
