@@ -117,3 +117,21 @@ def test_card_and_buyer_views_agree(spark, data_dir):
     mart_breakage = jobs.cohort_mart(spark, folder).agg(F.sum("breakage_amount")).first()[0]
     assert buyers.breakage == mart_breakage
     assert latest.cards == jobs.active_cards(spark, folder).count()
+
+
+def test_first_use_counts_every_active_card_once(spark, data_dir):
+    from ledgerloom.plans import ledger as jobs
+
+    folder = str(data_dir / "odd")
+    per_cohort = {
+        r.cohort_month: r.cards
+        for r in jobs.time_to_first_redemption(spark, folder)
+        .groupBy("cohort_month")
+        .agg(F.sum("cards").alias("cards"))
+        .collect()
+    }
+    active = {
+        r.cohort_month: r["count"]
+        for r in jobs.active_cards(spark, folder).groupBy("cohort_month").count().collect()
+    }
+    assert per_cohort == active
