@@ -87,8 +87,10 @@ def _any(conditions: list) -> F.Column:
 
 def _train(texts: DataFrame, tokenizer: str, end_id: int) -> bytes:
     """Dictionary bytes; empty for an empty corpus."""
-    short = texts.where(F.length("text").between(1, SAMPLE_CHARS))
-    sample = short.orderBy(F.xxhash64("doc_id", "text"), "doc_id").select("text").limit(SAMPLE_DOCS).collect()
+    short = texts.where(F.length("text").between(1, SAMPLE_CHARS)).withColumn("key", F.xxhash64("doc_id", "text"))
+    # Keys alone find the sample, so no task sends more than a few kilobytes to find it.
+    keys = [row["key"] for row in short.select("key").distinct().orderBy("key").limit(SAMPLE_DOCS).collect()]
+    sample = short.where(F.col("key") <= max(keys, default=0)).dropDuplicates(["key"]).orderBy("key").collect()
     arrays = list(encoded([row["text"] for row in sample], tokenizer, end_id))
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
