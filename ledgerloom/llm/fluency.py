@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.storage import stored
-from ledgerloom.llm.words import mix, word_hashes
+from ledgerloom.llm.words import mix, slices, word_hashes
 
 ORDER = 2
 BACKOFF = 0.4
 # What a word that no other document has counts as.
 UNSEEN = 0.5
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 GRAMS_TOGETHER = 3_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -39,11 +39,11 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     scored one by one and count as other documents of each other.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = "block long, n_words long, doc_ids array<long>, texts array<string>"
+    schema = "block long, n_words long, doc_ids array<long>, offsets array<long>, data binary"
     blocks = stored(texts.mapInArrow(_gather, schema), "text-blocks")
     total = blocks.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
     parts = total * order // GRAMS_TOGETHER + 16
-    asked = blocks.select("block", "doc_ids", "texts").mapInArrow(
+    asked = blocks.select("block", "offsets", "data").mapInArrow(
         _ask(order, parts), "part int, block long, grams binary, counts binary"
     )
     answers = asked.groupBy("part").applyInArrow(_count, "part int, block long, totals binary")
@@ -56,49 +56,30 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of whole documents; a block's number is unique among all tasks."""
     block = TaskContext.get().partitionId() << 32
-    doc_ids: list[int | None] = []
-    texts: list[str] = []
-    size = 0
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            doc_ids.append(doc_id)
-            texts.append(text)
-            size += len(text)
-            if size >= BLOCK_BYTES:
-                yield _block(block, doc_ids, texts)
-                block, doc_ids, texts, size = block + 1, [], [], 0
-    if doc_ids:
-        yield _block(block, doc_ids, texts)
-
-
-def _block(block: int, doc_ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
-    n_words = len(_words(texts)[0])
-    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string())]
-    values = [block, n_words, doc_ids, texts]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([value], kind) for value, kind in zip(values, kinds)], ["block", "n_words", "doc_ids", "texts"]
-    )
-
-
-def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    data = [text.encode() for text in texts]
-    offsets = np.append(0, np.cumsum([len(one) for one in data], dtype=np.int64))
-    return word_hashes(np.frombuffer(b"".join(data), dtype=np.uint8), offsets)
+        for first, data, offsets in slices(batch.column("text"), BLOCK_BYTES):
+            doc_ids = batch.column("doc_id").slice(first, len(offsets) - 1).to_pylist()
+            values = [block, len(word_hashes(data, offsets)[0]), doc_ids, offsets.tolist(), data.tobytes()]
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+            columns = [pa.array([value], kind) for value, kind in zip(values, kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "n_words", "doc_ids", "offsets", "data"])
+            block += 1
 
 
-def _grams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+def _grams(batch: pa.RecordBatch, row: int, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of the n-gram of each length (rows) that ends at each word; 0 where the text is too short.
 
-    Also returns the offsets of the texts' words.
+    Also returns the number of words of each text.
     """
-    words, offsets = _words(texts)
+    data = np.frombuffer(batch.column("data")[row].as_buffer() or b"", dtype=np.uint8)
+    words, offsets = word_hashes(data, batch.column("offsets")[row].values.to_numpy())
     place = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
     out = np.zeros((order, len(words)), dtype=np.uint64)
     out[0] = words
     for n in range(1, order):
         out[n, n:] = mix(out[n - 1, n - 1 : -1] * _STEP + words[n:])
         out[n, place < n] = 0
-    return out, offsets
+    return out, np.diff(offsets)
 
 
 def _parts(grams: np.ndarray, parts: int) -> np.ndarray:
@@ -111,8 +92,8 @@ def _ask(order: int, parts: int):
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, texts in zip(batch.column("block").to_pylist(), batch.column("texts").to_pylist()):
-                grams, counts = np.unique(_grams(texts, order)[0], return_counts=True)
+            for row, block in enumerate(batch.column("block").to_pylist()):
+                grams, counts = np.unique(_grams(batch, row, order)[0], return_counts=True)
                 part, first = np.unique(_parts(grams, parts), return_index=True)
                 ends = np.append(first[1:], len(grams))
                 yield pa.RecordBatch.from_arrays(
@@ -152,12 +133,12 @@ def _count(table: pa.Table) -> pa.Table:
 def _score(order: int, parts: int, total: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                grams, offsets = _grams(row["texts"], order)
-                words = np.diff(offsets)
+            for row in range(batch.num_rows):
+                grams, words = _grams(batch, row, order)
                 sums = np.zeros(len(words))
                 if len(grams[0]):
-                    totals = np.concatenate([_from_bytes(one["totals"], "<u8") for one in row["answers"]])
+                    answers = batch.column("answers")[row].as_py()
+                    totals = np.concatenate([_from_bytes(one["totals"], "<u8") for one in answers])
                     distinct, place = np.unique(grams, return_inverse=True)
                     counts = totals[place.reshape(grams.shape)] - _own_counts(grams, words)
                     counts[grams == 0] = 0
@@ -165,7 +146,7 @@ def _score(order: int, parts: int, total: int):
                     sums = np.bincount(np.repeat(np.arange(len(words)), words), logs, minlength=len(words))
                 means = pa.array(np.divide(sums, words, where=words > 0, out=np.zeros(len(words))), mask=words == 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(words.astype(np.int64)), pa.array(sums), means],
+                    [batch.column("doc_ids")[row].values, pa.array(words.astype(np.int64)), pa.array(sums), means],
                     ["doc_id", "n_words", "log_score", "mean_log_score"],
                 )
 

@@ -36,8 +36,10 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a column into runs of whole texts of about SLICE_BYTES.
+def slices(
+    texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a column into runs of whole texts of about ``size`` bytes.
 
     Yields (number of the first text, bytes, offsets of the texts in those bytes).
     """
@@ -51,7 +53,7 @@ def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray,
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, np.uint8)
     first = 0
     while first < len(texts):
-        limit = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        limit = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         stop = min(max(limit, first + 1), len(texts))
         yield first, data[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first]
         first = stop
