@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ BACKOFF = 0.4
 # What a word that no other document has counts as.
 UNSEEN = 0.5
 BLOCK_BYTES = 1 << 22
-GRAMS_TOGETHER = 3_000_000
+GRAMS_TOGETHER = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,10 +57,11 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of whole documents; a block's number is unique among all tasks."""
     block = TaskContext.get().partitionId() << 32
+    pack = zstandard.ZstdCompressor()
     for batch in batches:
         for first, data, offsets in slices(batch.column("text"), BLOCK_BYTES):
             doc_ids = batch.column("doc_id").slice(first, len(offsets) - 1).to_pylist()
-            values = [block, len(word_hashes(data, offsets)[0]), doc_ids, offsets.tolist(), data.tobytes()]
+            values = [block, len(word_hashes(data, offsets)[0]), doc_ids, offsets.tolist(), pack.compress(data.tobytes())]
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             columns = [pa.array([value], kind) for value, kind in zip(values, kinds)]
             yield pa.RecordBatch.from_arrays(columns, ["block", "n_words", "doc_ids", "offsets", "data"])
@@ -71,7 +73,7 @@ def _grams(batch: pa.RecordBatch, row: int, order: int) -> tuple[np.ndarray, np.
 
     Also returns the number of words of each text.
     """
-    data = np.frombuffer(batch.column("data")[row].as_buffer() or b"", dtype=np.uint8)
+    data = np.frombuffer(zstandard.decompress(batch.column("data")[row].as_py()), dtype=np.uint8)
     words, offsets = word_hashes(data, batch.column("offsets")[row].values.to_numpy())
     place = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
     out = np.zeros((order, len(words)), dtype=np.uint64)
@@ -79,7 +81,8 @@ def _grams(batch: pa.RecordBatch, row: int, order: int) -> tuple[np.ndarray, np.
     for n in range(1, order):
         out[n, n:] = mix(out[n - 1, n - 1 : -1] * _STEP + words[n:])
         out[n, place < n] = 0
-    return out, np.diff(offsets)
+    # 56 bits tell n-grams apart and travel in less space than 64.
+    return out & ~np.uint64(0xFF), np.diff(offsets)
 
 
 def _parts(grams: np.ndarray, parts: int) -> np.ndarray:
