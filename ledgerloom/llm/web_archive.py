@@ -1,7 +1,7 @@
 """A content-addressed archive of web pages that gives back the original WARC records.
 
 Folder layout (Parquet): ``headers`` has the exact header block of every record with the
-SHA-256 of its payload; ``payloads`` has each distinct payload once.  Joining the two on
+SHA-256 of its payload, as 32 bytes; ``payloads`` has each distinct payload once.  Joining the two on
 the digest restores every record, copies included.
 """
 
@@ -14,6 +14,7 @@ LINE = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Stands in for a missing page_id, so that such pages sort after all others.
 NO_ID = (1 << 63) - 1
+COMPACT = ("compression", "zstd")
 
 
 def write_page_archive(
@@ -30,7 +31,7 @@ def write_page_archive(
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     records = pages.select(
         F.coalesce(F.col("page_id").cast("long"), F.lit(NO_ID)).alias("page_id"), "url", payload.alias("payload")
-    ).withColumn("digest", F.sha2("payload", 256))
+    ).withColumn("digest", _digest())
     brief = records.select(
         "page_id", "url", "digest", F.length("payload").alias("size"), F.xxhash64("payload").alias("check")
     )
@@ -44,11 +45,17 @@ def write_page_archive(
     linked = brief.join(first.where("checked is null").drop("checked"), "digest")
     revisits = (F.col("size") >= shared_from) & (F.col("page_id") != F.col("first_id"))
     linked = linked.withColumn("refers_to", F.when(revisits, F.col("first_id")))
-    linked.select("page_id", _header(captured).alias("header"), "digest").write.parquet(f"{path}/headers")
+    linked.select("page_id", _header(captured).alias("header"), "digest").write.option(*COMPACT).parquet(f"{path}/headers")
 
     keepers = first.select(F.col("first_id").alias("page_id"), "digest")
     payloads = records.drop("url").join(keepers, ["page_id", "digest"], "left_semi")
-    payloads.dropDuplicates(["page_id", "digest"]).select("digest", "payload").write.parquet(f"{path}/payloads")
+    payloads.dropDuplicates(["page_id", "digest"]).select("digest", "payload").write.option(*COMPACT).parquet(
+        f"{path}/payloads"
+    )
+
+
+def _digest() -> F.Column:
+    return F.unhex(F.sha2("payload", 256))
 
 
 def _header(captured: str) -> F.Column:
@@ -62,7 +69,7 @@ def _header(captured: str) -> F.Column:
         field("WARC-Record-ID", urn("page_id")),
         field("WARC-Date", F.lit(captured)),
         field("WARC-Target-URI", F.regexp_replace("url", "[\r\n]", "")),
-        field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
+        field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.lower(F.hex("digest")))),
         F.when(revisit, field("WARC-Refers-To", urn("refers_to"))),
         F.when(revisit, field("WARC-Profile", F.lit(REVISIT_PROFILE))),
         field("Content-Type", F.lit("text/html; charset=utf-8")),
@@ -81,8 +88,8 @@ def read_page_archive(spark: SparkSession, path: str) -> DataFrame:
     field = lambda name: F.regexp_extract("header", f"\r\n{name}: ([^\r]*)\r", 1)
     number = lambda name: F.regexp_extract(field(name), "([0-9-]+)>$", 1)
     known = lambda value: F.when((value != "") & (value != str(NO_ID)), value.cast("long"))
-    sound = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(
-        F.raise_error(F.concat(F.lit("damaged payload "), "digest")).cast("binary")
+    sound = F.when(_digest() == F.col("digest"), F.col("payload")).otherwise(
+        F.raise_error(F.concat(F.lit("damaged payload "), F.hex("digest"))).cast("binary")
     )
     return headers.join(payloads.select("digest", sound.alias("payload")), "digest").select(
         known(number("WARC-Record-ID")).alias("page_id"),
