@@ -13,11 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.page_blocks import best_container, page_blocks
+from ledgerloom.llm.page_blocks import best_container, inside, page_blocks
 from ledgerloom.llm.storage import stored
 
-BLOCKS_SCHEMA = "page_id long, url string, host string, best string, paths array<string>, texts array<string>"
-
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text, n_chars.
@@ -29,31 +27,35 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     known = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
-    blocks = stored(known.mapInArrow(_read_pages, BLOCKS_SCHEMA), "page-blocks")
-    votes = blocks.where("best <> ''").groupBy("host", "best").count()
+    chosen = stored(known.mapInArrow(_choose, "page_id long, host string, best string"), "page-votes")
+    votes = chosen.where("best <> ''").groupBy("host", "best").count()
     winners = votes.groupBy("host").agg(F.max_by("best", F.struct("count", "best")).alias("agreed"))
-    joined = blocks.join(winners, "host", "left")
-    agreed = F.exists("paths", lambda path: _inside(path, F.col("agreed")))
-    joined = joined.withColumn("cut", F.when(agreed, F.col("agreed")).otherwise(F.col("best")))
-    kept = F.filter("texts", lambda text, i: _inside(F.get("paths", i), F.col("cut")))
-    joined = joined.withColumn("text", F.array_join(kept, "\n"))
-    return joined.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    # The agreed path reaches the pages by page_id, so a host with very many pages stays spread out.
+    agreed = chosen.select("page_id", "host").distinct().join(winners, "host", "left").alias("vote")
+    same = [F.col(f"page.{name}").eqNullSafe(F.col(f"vote.{name}")) for name in ("page_id", "host")]
+    joined = known.alias("page").join(agreed, same).select("page.page_id", "url", "html", "agreed")
+    texts = joined.mapInArrow(_cut, "page_id long, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _inside(path: F.Column, container: F.Column) -> F.Column:
-    return F.concat(path, F.lit("/")).startswith(F.concat(container, F.lit("/")))
+def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The element that each page by itself would be cut by."""
+    for batch in batches:
+        best = [best_container(page_blocks(html or "")) for html in batch.column("html").to_pylist()]
+        columns = [batch.column("page_id"), batch.column("host"), pa.array(best, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["page_id", "host", "best"])
 
 
-def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each page inside the agreed element, or its own best one if it has none such."""
     for batch in batches:
-        found = [page_blocks(html or "") for html in batch.column("html").to_pylist()]
-        strings = pa.list_(pa.string())
-        yield pa.RecordBatch.from_arrays(
-            [
-                *(batch.column(name) for name in ("page_id", "url", "host")),
-                pa.array([best_container(blocks) for blocks in found], pa.string()),
-                pa.array([[path for path, *_ in blocks] for blocks in found], strings),
-                pa.array([[text for _, text, *_ in blocks] for blocks in found], strings),
-            ],
-            ["page_id", "url", "host", "best", "paths", "texts"],
-        )
+        texts = []
+        for html, agreed in zip(batch.column("html").to_pylist(), batch.column("agreed").to_pylist()):
+            blocks = page_blocks(html or "")
+            found = [text for path, text, *_ in blocks if agreed and inside(path, agreed)]
+            if not found:
+                best = best_container(blocks)
+                found = [text for path, text, *_ in blocks if inside(path, best)]
+            texts.append("\n".join(found))
+        columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text"])
