@@ -72,7 +72,7 @@ def card_behaviours(
         ((tx == 1) & (F.col("largest") == F.col("face"))).alias("full_single"),
         (F.coalesce(F.col("pos"), F.lit(0)) >= 2).alias("multi_partial"),
         (tx == 0).alias("never_redeemed"),
-        F.coalesce(F.col("net0") >= F.col("face"), F.lit(False)).alias("same_month"),
+        (F.coalesce(F.col("net0"), F.lit(0)) >= F.col("face")).alias("same_month"),
         F.coalesce(F.col("first_pos_age") >= 12, F.lit(False)).alias("long_dormancy"),
         F.lit(False).alias("voided"),
         F.coalesce(F.col("overdrawn"), F.lit(False)).alias("overdraft"),

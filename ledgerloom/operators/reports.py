@@ -74,7 +74,8 @@ def breakage_by_cohort(mart: DataFrame) -> DataFrame:
     return (
         mart.groupBy("cohort_month")
         .agg(
-            (F.sum("cohort_issued_amount") / F.count_distinct(F.col(AGE)))
+            # The same on every row of a cohort.
+            F.max("cohort_issued_amount")
             .cast(schemas.MART_MONEY)
             .alias("cohort_issued_amount"),
             _sum_money("breakage_amount").alias("breakage_amount"),

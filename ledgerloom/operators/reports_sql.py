@@ -8,8 +8,7 @@ from ledgerloom.operators.lifecycle_sql import LIFECYCLE_CTES
 
 BREAKAGE_BY_COHORT_SQL = LIFECYCLE_CTES + """
 SELECT cohort_month,
-       CAST(sum(cohort_issued_amount) / count(DISTINCT months_since_issuance) AS DECIMAL(14, 2))
-           AS cohort_issued_amount,
+       CAST(max(cohort_issued_amount) AS DECIMAL(14, 2)) AS cohort_issued_amount,
        CAST(sum(breakage_amount) AS DECIMAL(38, 2)) AS breakage_amount
 FROM cohort_mart GROUP BY cohort_month
 """

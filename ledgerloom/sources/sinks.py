@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import schemas
+from ledgerloom.sources.tables import read_if_written
 
 
 def publish_table(df: DataFrame, root: str) -> str:
@@ -36,10 +37,8 @@ def publish_table(df: DataFrame, root: str) -> str:
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest published version under ``root``, or None."""
     root = root.rstrip("/")
-    try:
-        row = spark.read.parquet(f"{root}/_published").agg(F.max("version")).first()
-    except Exception:
-        return None
+    published = read_if_written(spark, f"{root}/_published")
+    row = published.agg(F.max("version")).first() if published is not None else None
     return f"{root}/{row[0]}" if row and row[0] else None
 
 

@@ -6,6 +6,7 @@ types, so a scan reads only those columns and later stages see fixed types.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,3 +45,16 @@ def read_redemption_landing(spark: SparkSession, folder: str) -> DataFrame:
 def read_ledger(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(card_issuance, card_redemption) from one folder."""
     return read_card_issuance(spark, folder), read_card_redemption(spark, folder)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
+
+    Any other failure is raised: a storage error must not pass for an empty history.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

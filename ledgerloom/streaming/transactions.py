@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import schemas
 from ledgerloom.functions.columns import month_floor
+from ledgerloom.sources.tables import read_if_written
 
 # A month closes at midnight UTC this many days after it ends.
 CLOSE_DAYS = 35
@@ -40,6 +41,25 @@ def _first_state(stream: DataFrame) -> DataFrame:
     )
 
 
+def dedupe_first_arrival(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Start the dedupe query: pass each redemption_id on once, with its earliest record.
+
+    The per-id state is a streaming aggregation in Spark's state store (no
+    Python per record).  A batch writes the ids that no earlier batch has
+    written, under ``root/emitted/batch_id=N``, so an id that arrives late or
+    at the very instant another batch ended is passed on too.  A re-run of
+    batch N looks only at earlier batches and overwrites its own partition,
+    so restarts neither repeat nor lose an id.  Ids whose earliest deliveries
+    disagree are not passed on.
+    """
+    content = [c for c in schemas.CARD_REDEMPTION.names if c not in ("redemption_id", "received_at")]
+    return stream.groupBy("redemption_id").agg(
+        F.min(F.struct(F.col("received_at").alias("_at"), *content)).alias("lo"),
+        F.max(F.struct((-F.unix_micros("received_at")).alias("_neg"), *content)).alias("hi"),
+        F.max("received_at").alias("_last"),
+    )
+
+
 def dedupe_first_arrival(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Start the dedupe query: pass each redemption_id on once, with its earliest record.
 
@@ -56,27 +76,19 @@ def dedupe_first_arrival(stream: DataFrame, root: str, checkpoint: str) -> Strea
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
-            done = (
-                spark.read.parquet(f"{root}/progress")
-                .where(F.col("batch_id") < batch_id)
-                .agg(F.max("last_arrival"))
-                .first()[0]
-            )
-        except Exception:
-            done = None
         agreed = F.lit(True)
         for c in content:
             agreed = agreed & F.col(f"lo.{c}").eqNullSafe(F.col(f"hi.{c}"))
-        new = F.lit(True) if done is None else F.col("lo._at") > F.lit(done)
-        batch.where(new & agreed).select(
+        new = batch.where(agreed)
+        emitted = read_if_written(spark, f"{root}/emitted")
+        if emitted is not None:
+            earlier = emitted.where(F.col("batch_id") < batch_id).select("redemption_id")
+            new = new.join(earlier, "redemption_id", "left_anti")
+        new.select(
             "redemption_id",
             *[F.col(f"lo.{c}").alias(c) for c in content],
             F.col("lo._at").alias("received_at"),
         ).write.mode("overwrite").parquet(f"{root}/emitted/batch_id={batch_id}")
-        batch.agg(F.max("_last").alias("last_arrival")).write.mode("overwrite").parquet(
-            f"{root}/progress/batch_id={batch_id}"
-        )
 
     return (
         _first_state(stream)

@@ -82,7 +82,7 @@ def test_card_behaviours_match_pandas(spark, folder):
             flags.add("multi_partial")
         if len(t) == 0:
             flags.add("never_redeemed")
-        if len(t[t.age == 0]) and t[t.age == 0].redemption_amount.sum() >= face:
+        if t[t.age == 0].redemption_amount.sum() >= face:
             flags.add("same_month")
         pos = t[t.redemption_amount > 0]
         if len(pos) and pos.age.min() >= 12:
