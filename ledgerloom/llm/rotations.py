@@ -36,7 +36,7 @@ def probe_keys(units: np.ndarray, tables: int, probes: int) -> np.ndarray:
     In each table a vector's key combines, over HASHES rotations, the signed axis it lies
     closest to.  Further probes swap in the next nearest axes, the most likely ones first.
     """
-    width = 1 << max(units.shape[1] - 1, 1).bit_length()
+    width = 1 << max(units.shape[1] - 1, NEAREST).bit_length()
     padded = np.zeros((len(units), width))
     padded[:, : units.shape[1]] = units
     choices = np.array(list(product(range(NEAREST), repeat=HASHES)))
