@@ -10,7 +10,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -409,40 +409,56 @@ def approx_distinct_customers_by_cohort(cards: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def redemption_amount_quantiles(
-    cards: DataFrame, clean: DataFrame, accuracy: int = 10000
-) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of spends per card currency.
+def redemption_amount_quantiles(cards: DataFrame, clean: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of spends per card currency.
 
     Spends are resolved transactions with a positive amount on an active card
-    (exact card id).  n is exact; the percentiles come from Spark's
-    mergeable quantile sketch, so no group is ever gathered in one place.
+    (exact card id).  A percentile is the smallest amount that at least that
+    share of the spends doesn't exceed.
     """
-    # Identical spends of a card fold to one (card, amount, count) row before the
-    # join, so a card with a huge number of small spends stays a few rows.
-    folded = (
+    # Spends travel as counts of equal amounts.  Ranks add up in two steps, over amount
+    # ranges and then inside each, so no task holds all amounts of a currency.
+    per_card = (
         clean.where(F.col("redemption_amount") > 0)
         .groupBy("card_id", "redemption_amount")
-        .agg(F.count(F.lit(1)).alias("_times"))
-    )
-    spends = folded.join(cards.select("card_id", "currency"), "card_id").select(
-        "currency",
-        F.explode(F.array_repeat("redemption_amount", F.col("_times").cast("int"))).alias(
-            "redemption_amount"
-        ),
-    )
-    q = F.percentile_approx("redemption_amount", [0.5, 0.9, 0.99], accuracy)
-    return (
-        spends.groupBy("currency")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+        .agg(F.count(F.lit(1)).alias("times"))
+    )
+    amounts = (
+        per_card.join(cards.select("card_id", "currency"), "card_id")
+        .groupBy("currency", "redemption_amount")
+        .agg(F.sum("times").alias("times"))
+        .withColumn("range", F.floor(F.col("redemption_amount") / 100))
+    )
+    below = Window.partitionBy("in").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        amounts.groupBy(F.col("currency").alias("in"), F.col("range").alias("part"))
+        .agg(F.sum("times").alias("times"))
         .select(
-            "currency",
-            "n",
-            F.col("q")[0].cast(schemas.MONEY).alias("p50"),
-            F.col("q")[1].cast(schemas.MONEY).alias("p90"),
-            F.col("q")[2].cast(schemas.MONEY).alias("p99"),
+            "in",
+            "part",
+            F.coalesce(F.sum("times").over(below), F.lit(0)).alias("before"),
+            F.sum("times").over(Window.partitionBy("in")).alias("n"),
         )
     )
+    inside = (
+        Window.partitionBy("currency", "range")
+        .orderBy("redemption_amount")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    # Some cards have no currency; they form a group too.
+    same = F.col("currency").eqNullSafe(F.col("in")) & (F.col("range") == F.col("part"))
+    ranked = amounts.withColumn("upto", F.sum("times").over(inside)).join(ranges, same)
+
+    def percentile(percent: int) -> Column:
+        reached = (F.col("before") + F.col("upto")) * 100 >= F.col("n") * percent
+        return F.min(F.when(reached, F.col("redemption_amount"))).cast(schemas.MONEY)
+
+    return ranked.groupBy("currency").agg(
+        F.max("n").alias("n"),
+        percentile(50).alias("p50"),
+        percentile(90).alias("p90"),
+        percentile(99).alias("p99"),
+    )
 
 
 def time_to_first_redemption(cards: DataFrame, clean: DataFrame) -> DataFrame:

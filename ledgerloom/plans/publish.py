@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import audits, reports
 from ledgerloom.plans.ledger import stages
-from ledgerloom.session import work_dir
+from ledgerloom.session import target_dir, work_dir
 from ledgerloom.sources import sinks
 from ledgerloom.sources.tables import read_ledger
 
@@ -27,8 +27,11 @@ def refresh_mart(spark: SparkSession, folder: str, mart_root: str, export_folder
 
 
 def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored mart after a refresh run, read back from its published version."""
-    root = work_dir(spark, "mart_refresh")
+    """The stored mart after a refresh run, read back from its published version.
+
+    Every run on one folder replaces the mart that the run before it published.
+    """
+    root = target_dir(spark, "mart_refresh", folder)
     stored, totals = refresh_mart(spark, folder, f"{root}/mart", f"{root}/export")
     totals.collect()
     return stored

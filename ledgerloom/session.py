@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,16 +45,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables and streaming checkpoints.
 
     It is ``spark.checkpoint.dir`` when the session names one; otherwise a
-    folder under the session's warehouse (``spark.sql.warehouse.dir``),
-    which is shared storage wherever tables are kept.  Never a machine-local
-    temporary folder.
+    folder under the session's warehouse (``spark.sql.warehouse.dir``).  On a
+    cluster one of the two must be on storage that every executor reaches.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerloom_work"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor reaches")
+        root = warehouse.rstrip("/") + "/_ledgerloom_work"
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ledgerloom/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def target_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """The folder that every run of a job on one input folder publishes to."""
+    return f"{checkpoint_root(spark)}/ledgerloom/{name}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"

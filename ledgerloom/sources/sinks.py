@@ -21,16 +21,23 @@ from ledgerloom import schemas
 from ledgerloom.sources.tables import read_if_written
 
 
+def new_version() -> str:
+    """Name of a new version; names sort by the time they were made."""
+    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make a fully written version under ``root`` the current one."""
+    pointer = spark.createDataFrame([(version,)], "version string").coalesce(1)
+    pointer.write.mode("append").parquet(f"{root.rstrip('/')}/_published")
+
+
 def publish_table(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new version under ``root`` and make it current; return its path."""
-    root = root.rstrip("/")
-    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root}/{version}"
+    version = new_version()
+    path = f"{root.rstrip('/')}/{version}"
     df.write.mode("errorifexists").parquet(path)
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(
-        f"{root}/_published"
-    )
+    publish_version(df.sparkSession, root, version)
     return path
 
 
@@ -62,51 +69,28 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType) -> None:
     ).parquet(path)
 
 
-def mart_csv_lines(mart: DataFrame) -> DataFrame:
-    """The mart as CSV text: one ``line`` per row, with its key kept for sorting.
+def export_mart_csv(mart: DataFrame, folder: str) -> str:
+    """Write the mart as exactly one CSV file with a header, sorted by cohort and month.
 
-    Fields in the fixed export order, unquoted; dates yyyy-MM-dd, money with
-    two decimals, is_expired as True or False.
+    Dates are yyyy-MM-dd, money has two decimals, is_expired is True or False and
+    a null is an empty field.  The mart has one row per cohort and age, a few
+    thousand rows at any ledger size, so a single task writes the file.
     """
     fields = []
     for f in schemas.MART.fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, T.DateType):
-            fields.append(F.date_format(c, "yyyy-MM-dd"))
-        elif isinstance(f.dataType, T.BooleanType):
-            fields.append(F.when(c, F.lit("True")).otherwise(F.lit("False")))
+        if isinstance(f.dataType, T.BooleanType):
+            c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
         elif isinstance(f.dataType, T.DecimalType):
-            fields.append(c.cast(T.DecimalType(38, 2)).cast(T.StringType()))
-        else:
-            fields.append(c.cast(T.StringType()))
-    return mart.select(
-        F.concat_ws(",", *fields).alias("line"),
-        F.col("cohort_month"),
-        F.col("activity_month"),
-    )
-
-
-def export_mart_csv(mart: DataFrame, folder: str) -> str:
-    """Write the mart as exactly one CSV file with a header, sorted by cohort and month.
-
-    The mart has one row per cohort and age, a few thousand rows at any
-    ledger size, so a single task writes the file.
-    """
-    header = ",".join(schemas.MART_COLUMNS)
-    spark = mart.sparkSession
-    head = spark.createDataFrame([(header,)], "line string").select(
-        "line", F.lit(0).alias("_part"), F.lit(None).cast("date").alias("cohort_month"),
-        F.lit(None).cast("date").alias("activity_month"),
-    )
-    body = mart_csv_lines(mart).select("line", F.lit(1).alias("_part"), "cohort_month", "activity_month")
+            c = c.cast(T.DecimalType(38, 2))
+        fields.append(c.alias(f.name))
     (
-        head.unionByName(body)
+        mart.select(fields)
         .repartition(1)
-        .sortWithinPartitions("_part", "cohort_month", "activity_month")
-        .select("line")
+        .sortWithinPartitions("cohort_month", "activity_month")
         .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .text(folder)
+        .options(header=True, lineSep="\n", dateFormat="yyyy-MM-dd")
+        .csv(folder)
     )
     return folder
 

@@ -49,33 +49,19 @@ def dedupe_first_arrival(stream: DataFrame, root: str, checkpoint: str) -> Strea
     written, under ``root/emitted/batch_id=N``, so an id that arrives late or
     at the very instant another batch ended is passed on too.  A re-run of
     batch N looks only at earlier batches and overwrites its own partition,
-    so restarts neither repeat nor lose an id.  Ids whose earliest deliveries
-    disagree are not passed on.
-    """
-    content = [c for c in schemas.CARD_REDEMPTION.names if c not in ("redemption_id", "received_at")]
-    return stream.groupBy("redemption_id").agg(
-        F.min(F.struct(F.col("received_at").alias("_at"), *content)).alias("lo"),
-        F.max(F.struct((-F.unix_micros("received_at")).alias("_neg"), *content)).alias("hi"),
-        F.max("received_at").alias("_last"),
-    )
-
-
-def dedupe_first_arrival(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """Start the dedupe query: pass each redemption_id on once, with its earliest record.
-
-    The per-id state is a streaming aggregation in Spark's state store (no
-    Python per record).  Arrivals come in received_at order, so an id arrives
-    for the first time in batch N exactly when its earliest arrival is later
-    than the last arrival of batch N-1; only those ids are written, under
-    ``root/emitted/batch_id=N``.  Each batch also records its last arrival
-    under ``root/progress``; a re-run of batch N reads only earlier progress
-    and overwrites its own partitions, so restarts neither repeat nor lose
-    an id.  Ids whose earliest deliveries disagree are never passed on.
+    so restarts neither repeat nor lose an id.  A batch noted as complete
+    under ``root/complete`` is not written again, so its files keep their names
+    and a stream that reads them counts each id once.  Ids whose earliest
+    deliveries disagree are not passed on.
     """
     content = [c for c in schemas.CARD_REDEMPTION.names if c not in ("redemption_id", "received_at")]
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if read_if_written(spark, f"{root}/complete/batch_id={batch_id}") is not None:
+            # The batch must still run, for its part of the state to be kept.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         agreed = F.lit(True)
         for c in content:
             agreed = agreed & F.col(f"lo.{c}").eqNullSafe(F.col(f"hi.{c}"))
@@ -89,6 +75,7 @@ def dedupe_first_arrival(stream: DataFrame, root: str, checkpoint: str) -> Strea
             *[F.col(f"lo.{c}").alias(c) for c in content],
             F.col("lo._at").alias("received_at"),
         ).write.mode("overwrite").parquet(f"{root}/emitted/batch_id={batch_id}")
+        spark.range(1).write.mode("overwrite").parquet(f"{root}/complete/batch_id={batch_id}")
 
     return (
         _first_state(stream)
@@ -114,7 +101,11 @@ def close_time(month: str = "activity_month"):
 
 
 def monthly_nets(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """Start the month-close query: per batch, per-month partial totals under ``root/partials``."""
+    """Start the month-close query: per batch, per-month partial totals under ``root/partials``.
+
+    Once arrivals pass a month's close, its final total is written, once, under
+    ``root/closed``; records that come later count only towards its late totals.
+    """
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(
@@ -134,6 +125,15 @@ def monthly_nets(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuer
         batch.agg(F.max("received_at").alias("seen_until")).write.mode("overwrite").parquet(
             f"{root}/progress/batch_id={batch_id}"
         )
+        spark = batch.sparkSession
+        closed = read_monthly_nets(spark, root, closed_only=True, last_batch=batch_id)
+        published = read_if_written(spark, f"{root}/closed")
+        if published is not None:
+            earlier = published.where(F.col("batch_id") < batch_id).select("activity_month")
+            closed = closed.join(earlier, "activity_month", "left_anti")
+        closed.select("activity_month", "net_amount", "counted_rows").write.mode("overwrite").parquet(
+            f"{root}/closed/batch_id={batch_id}"
+        )
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -143,16 +143,25 @@ def monthly_nets(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuer
     )
 
 
-def read_monthly_nets(spark: SparkSession, root: str, closed_only: bool = False) -> DataFrame:
-    """Totals per month over every committed batch; zero where nothing counted.
+def read_closed_months(spark: SparkSession, root: str) -> DataFrame:
+    """The final total of every closed month: activity_month, net_amount, counted_rows."""
+    return spark.read.parquet(f"{root}/closed").drop("batch_id")
+
+
+def read_monthly_nets(
+    spark: SparkSession, root: str, closed_only: bool = False, last_batch: int | None = None
+) -> DataFrame:
+    """Totals per month over every batch, or those up to ``last_batch``; zero where nothing counted.
 
     With ``closed_only`` only months whose close has passed, judged by the
     latest arrival processed so far, are returned: the months a live report
     can publish as final (late records still add to their late totals).
     """
     zero = F.lit(0).cast(schemas.TOTAL_MONEY)
+    wanted = F.lit(True) if last_batch is None else F.col("batch_id") <= last_batch
     totals = (
         spark.read.parquet(f"{root}/partials")
+        .where(wanted)
         .groupBy("activity_month")
         .agg(
             F.coalesce(F.sum("net_amount").cast(schemas.TOTAL_MONEY), zero).alias("net_amount"),
@@ -163,7 +172,7 @@ def read_monthly_nets(spark: SparkSession, root: str, closed_only: bool = False)
     )
     if not closed_only:
         return totals
-    seen = spark.read.parquet(f"{root}/progress").agg(F.max("seen_until")).scalar()
+    seen = spark.read.parquet(f"{root}/progress").where(wanted).agg(F.max("seen_until")).scalar()
     return totals.where(close_time() <= seen)
 
 
