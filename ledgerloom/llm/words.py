@@ -69,8 +69,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(~space[1:-1] & (space[:-2] | cut[:-1]))
     stops = np.flatnonzero(~space[1:-1] & (space[2:] | cut[1:])) + 1
     length = max(SLICE_BYTES, 1 << max(size, 1).bit_length())
+    # In place: at 8 bytes for each byte of text, every further array counts.
     sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, length)[:size], out=sums[1:])
+    run = sums[1:]
+    run[:] = data
+    run += np.uint64(1)
+    run *= _powers(_BASE, length)[:size]
+    np.cumsum(run, out=run)
     hashes = mix((sums[stops] - sums[starts]) * _powers(_INVERSE, length)[starts])
     return hashes, np.searchsorted(starts, offsets)
 
