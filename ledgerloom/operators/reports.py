@@ -487,3 +487,64 @@ def time_to_first_redemption(cards: DataFrame, clean: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("cards"))
         .orderBy("cohort_month", "first_age")
     )
+
+
+def liability_rollforward(mart: DataFrame) -> DataFrame:
+    """Card liability per currency and month, from opening to closing balance.
+
+    ``mart`` is the mart split by currency.  ``adjustment`` is what the floor at
+    zero and the cap at face value changed, so that opening + issued - redeemed -
+    adjustment - breakage = closing.  Currencies are compared exactly; null is one too.
+    """
+    open_row = F.col(AGE) < schemas.TERM_MONTHS - 1
+    total = lambda c: F.coalesce(_sum_money(c), F.lit(0).cast(TOTAL))
+    months = mart.groupBy("currency", "activity_month").agg(
+        total(F.when(F.col(AGE) == 0, F.col("cohort_issued_amount"))).alias("issued"),
+        total("redeemed_amount_this_month").alias("redeemed"),
+        total("breakage_amount").alias("breakage"),
+        total(F.when(open_row, F.col("remaining_balance"))).alias("closing_balance"),
+        total("cumulative_redeemed_amount").alias("used"),
+        total(F.when(open_row, F.col("cumulative_redeemed_amount"))).alias("used_by_open"),
+    )
+    # One row per month: a currency's window stays as small as its number of months.
+    by_month = Window.partitionBy("currency").orderBy("activity_month")
+    follows = F.lag("activity_month").over(by_month) == F.add_months("activity_month", -1)
+    before = lambda c: F.when(follows, F.lag(c).over(by_month)).otherwise(F.lit(0).cast(TOTAL))
+    return months.select(
+        "currency",
+        "activity_month",
+        before("closing_balance").alias("opening_balance"),
+        "issued",
+        "redeemed",
+        (F.col("used") - before("used_by_open") - F.col("redeemed")).cast(TOTAL).alias("adjustment"),
+        "breakage",
+        "closing_balance",
+    )
+
+
+def buyer_retention(cards: DataFrame) -> DataFrame:
+    """Of the buyers of active cards who started in a month, how many buy again in each later one.
+
+    Buyer ids are compared exactly; cards without a buyer are left out.  Cards are
+    counted per buyer and month first, so a buyer of very many cards stays cheap.
+    """
+    purchases = (
+        cards.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "cohort_month")
+        .agg(F.count(F.lit(1)).alias("cards"), _sum_money("issued_amount").alias("issued_amount"))
+    )
+    first = F.min("cohort_month").over(Window.partitionBy("customer_id"))
+    since = month_distance("cohort_month", "first_month").cast(T.IntegerType())
+    cohorts = (
+        purchases.withColumn("first_month", first)
+        .groupBy("first_month", since.alias("months_since_first"))
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.sum("cards").alias("cards"),
+            _sum_money("issued_amount").alias("issued_amount"),
+        )
+    )
+    starters = F.max(F.when(F.col("months_since_first") == 0, F.col("buyers"))).over(
+        Window.partitionBy("first_month")
+    )
+    return cohorts.withColumn("retention_rate", fraction("buyers", starters))

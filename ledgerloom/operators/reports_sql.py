@@ -340,3 +340,66 @@ COHORT_MATRIX_SQL = (
     + _triangle_sql(13)
     + ") ORDER BY cohort_month DESC LIMIT 14"
 )
+
+LIABILITY_ROLLFORWARD_SQL = LIFECYCLE_CTES + """
+, states AS (
+    SELECT b.*, a.currency, b.cumulative_redeemed - ifnull(p.cumulative_redeemed, 0) AS used_now
+    FROM card_balances b JOIN active_cards a USING (card_id)
+    LEFT JOIN card_balances p
+           ON p.card_id = b.card_id AND p.months_since_issuance = b.months_since_issuance - 1
+),
+months AS (
+    SELECT currency, activity_month,
+           sum(if(months_since_issuance = 0, issued_amount, 0)) AS issued, sum(month_redeemed) AS redeemed,
+           sum(used_now) - sum(month_redeemed) AS adjustment, sum(breakage_amount) AS breakage,
+           sum(if(months_since_issuance < 23, remaining_balance, 0)) AS closing
+    FROM states GROUP BY ALL
+)
+SELECT m.currency, m.activity_month, ifnull(p.closing, 0) AS opening_balance,
+       m.issued, m.redeemed, m.adjustment, m.breakage, m.closing AS closing_balance
+FROM months m LEFT JOIN months p
+  ON p.currency IS NOT DISTINCT FROM m.currency AND p.activity_month + INTERVAL 1 MONTH = m.activity_month
+"""
+
+BUYER_RETENTION_SQL = LIFECYCLE_CTES + """
+, starts AS (
+    SELECT customer_id, min(cohort_month) AS first_month FROM active_cards
+    WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+starters AS (SELECT first_month, count(*) AS n FROM starts GROUP BY first_month)
+SELECT first_month, CAST(datediff('month', first_month, cohort_month) AS INTEGER) AS months_since_first,
+       count(DISTINCT customer_id) AS buyers, count(*) AS cards, sum(issued_amount) AS issued_amount,
+       count(DISTINCT customer_id) / any_value(n) AS retention_rate
+FROM active_cards JOIN starts USING (customer_id) JOIN starters USING (first_month)
+GROUP BY first_month, cohort_month
+"""
+
+BREAKAGE_PROPENSITY_CALIBRATION_SQL = LIFECYCLE_CTES + """
+, cutoff AS (SELECT CAST(max_month - INTERVAL 12 MONTH AS DATE) AS day FROM horizon),
+last_spends AS (
+    SELECT card_ages.card_id, card_ages.age, max(spends.age) AS last_spend
+    FROM card_ages JOIN spends USING (card_id)
+    WHERE amount > 0 AND spends.age BETWEEN 0 AND card_ages.age GROUP BY ALL
+),
+conditions AS (
+    SELECT c.card_id, c.age, c.month,
+           CASE WHEN issued_amount <= 0 THEN -1 ELSE CAST(1000 * used AS BIGINT) // CAST(100 * issued_amount AS BIGINT) END AS share,
+           CASE WHEN last_spend IS NULL THEN -1 ELSE least(6, c.age - last_spend) END AS idle
+    FROM card_states c LEFT JOIN last_spends l ON l.card_id = c.card_id AND l.age = c.age
+),
+outcomes AS (
+    SELECT card_id, activity_month <= (SELECT day FROM cutoff) AS known, CAST(breakage_amount > 0 AS INTEGER) AS lapsed
+    FROM card_balances WHERE months_since_issuance = 23
+),
+taught AS (SELECT age, share, idle, lapsed FROM conditions JOIN outcomes USING (card_id) WHERE known AND age < 23),
+fine AS (SELECT age, share, idle, avg(lapsed) AS rate FROM taught GROUP BY ALL),
+coarse AS (SELECT age, avg(lapsed) AS rate FROM taught GROUP BY ALL),
+scores AS (
+    SELECT card_id, lapsed, ifnull(fine.rate, coarse.rate) AS score
+    FROM conditions JOIN outcomes USING (card_id) JOIN coarse USING (age) LEFT JOIN fine USING (age, share, idle)
+    WHERE NOT known AND month = (SELECT day FROM cutoff)
+),
+tenths AS (SELECT *, CAST(ntile(10) OVER (ORDER BY score, card_id) AS INTEGER) AS decile FROM scores)
+SELECT decile, count(*) AS cards, avg(score) AS predicted_rate, sum(lapsed) AS lapsed, avg(lapsed) AS observed_rate
+FROM tenths GROUP BY decile
+"""

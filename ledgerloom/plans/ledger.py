@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import audits, behaviours, forecast, lifecycle, reports
+from ledgerloom.operators.ranking import with_position
 from ledgerloom.sources.tables import read_card_issuance, read_ledger
 
 
@@ -196,6 +197,21 @@ def dormant_balances(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.dormant_balances(st.card_balances, st.clean_redemptions)
 
 
+def breakage_propensity_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How well last year's lapse chances foretold which cards then lapsed, by tenth of the scores."""
+    st = stages(spark, folder)
+    scored = forecast.score_held_out(st.card_balances, st.clean_redemptions, st.horizon)
+    return forecast.calibration(with_position(scored, ["lapse_probability", "card_id"], "cards"))
+
+
+def liability_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.liability_rollforward(cohort_mart_by_currency(spark, folder))
+
+
+def buyer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.buyer_retention(active_cards(spark, folder))
+
+
 def audit_duplicate_cards(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_duplicate_cards(read_card_issuance(spark, folder))
 

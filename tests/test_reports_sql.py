@@ -43,6 +43,9 @@ CASES = [
     ("redemption_curve", reports_sql.REDEMPTION_CURVE_SQL),
     ("cohort_matrix_full", reports_sql.COHORT_MATRIX_FULL_SQL),
     ("cohort_matrix", reports_sql.COHORT_MATRIX_SQL),
+    ("liability_rollforward", reports_sql.LIABILITY_ROLLFORWARD_SQL),
+    ("buyer_retention", reports_sql.BUYER_RETENTION_SQL),
+    ("breakage_propensity_calibration", reports_sql.BREAKAGE_PROPENSITY_CALIBRATION_SQL),
 ]
 
 
