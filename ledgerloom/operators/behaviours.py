@@ -8,12 +8,13 @@ ledger the way a card programme's scenarios would, and flags may overlap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.functions.columns import month_distance
+from ledgerloom.functions.columns import month_distance, month_floor
 from ledgerloom.operators.card_months import card_month_summary
+from ledgerloom.operators.lifecycle import is_active
 
 FLAGS = [
     "full_single",
@@ -27,70 +28,56 @@ FLAGS = [
     "expired_partial",
 ]
 
+MONTH_FIGURES = ["transactions", "positives", "negatives", "net", "largest"]
 LAST_AGE = schemas.TERM_MONTHS - 1
 
 
-def card_behaviours(
-    current: DataFrame, cards: DataFrame, clean: DataFrame, balances: DataFrame
-) -> DataFrame:
+def card_behaviours(current: DataFrame, clean: DataFrame, horizon: Column) -> DataFrame:
     """One row per current card with nine behaviour flags.
 
     Only transactions at ages 0..23 of an active card count.  A card that is
-    not active carries only ``voided`` (status exactly VOIDED).
+    not active carries only ``voided`` (status exactly VOIDED).  Each card's
+    transactions arrive as one array with an entry per month, so cards and
+    transactions are read once and joined once.
     """
-    age = month_distance("activity_month", "cohort_month")
-    in_term = (
-        card_month_summary(clean)
-        .join(cards.select("card_id", "cohort_month"), "card_id")
-        .withColumn("age", age)
-        .where((F.col("age") >= 0) & (F.col("age") <= LAST_AGE))
+    months = card_month_summary(clean).groupBy("card_id").agg(
+        F.sort_array(F.collect_list(F.struct("activity_month", *MONTH_FIGURES))).alias("_months")
     )
-    per_card = in_term.groupBy("card_id").agg(
-        F.sum("transactions").alias("tx"),
-        F.sum("positives").alias("pos"),
-        F.sum("negatives").alias("neg"),
-        F.sum(F.when(F.col("age") == 0, F.col("net"))).alias("net0"),
-        F.min(F.when(F.col("positives") > 0, F.col("age"))).alias("first_pos_age"),
-        F.max("largest").alias("largest"),
+    age_of = lambda m: month_distance(m["activity_month"], F.col("cohort_month"))
+    in_term = F.filter("_months", lambda m: age_of(m).between(0, LAST_AGE))
+    joined = (
+        current.withColumn("cohort_month", month_floor("issuance_date"))
+        .join(months, "card_id", "left")
+        .withColumn("_months", F.coalesce(in_term, F.array().cast(months.schema["_months"].dataType)))
     )
-    clamp = balances.groupBy("card_id").agg(
-        F.bool_or(F.col("running") > F.col("issued_amount")).alias("overdrawn"),
-        F.bool_or(
-            (F.col("months_since_issuance") == LAST_AGE)
-            & (F.col("cumulative_redeemed") > 0)
-            & (F.col("cumulative_redeemed") < F.col("issued_amount"))
-        ).alias("lapsed_partial"),
-    )
-    active = (
-        cards.select("card_id", F.col("issued_amount").alias("face"))
-        .join(per_card, "card_id", "left")
-        .join(clamp, "card_id", "left")
-    )
-    tx = F.coalesce(F.col("tx"), F.lit(0))
-    active_flags = active.select(
-        "card_id",
-        ((tx == 1) & (F.col("largest") == F.col("face"))).alias("full_single"),
-        (F.coalesce(F.col("pos"), F.lit(0)) >= 2).alias("multi_partial"),
-        (tx == 0).alias("never_redeemed"),
-        (F.coalesce(F.col("net0"), F.lit(0)) >= F.col("face")).alias("same_month"),
-        F.coalesce(F.col("first_pos_age") >= 12, F.lit(False)).alias("long_dormancy"),
-        F.lit(False).alias("voided"),
-        F.coalesce(F.col("overdrawn"), F.lit(False)).alias("overdraft"),
-        (F.coalesce(F.col("neg"), F.lit(0)) > 0).alias("refund"),
-        F.coalesce(F.col("lapsed_partial"), F.lit(False)).alias("expired_partial"),
+
+    face = F.col("issued_amount")
+    zero = F.lit(0).cast(schemas.MONEY_SUM)
+    total = lambda months, name: F.aggregate(
+        months, F.lit(0).cast("long"), lambda sofar, m: sofar + m[name]
     )
-    others = current.join(cards.select("card_id"), "card_id", "left_anti").select(
-        "card_id",
-        *[
-            (
-                F.coalesce(F.col("status") == schemas.VOIDED_STATUS, F.lit(False))
-                if flag == "voided"
-                else F.lit(False)
-            ).alias(flag)
-            for flag in FLAGS
-        ],
+    net = lambda months: F.aggregate(
+        months, zero, lambda sofar, m: (sofar + m["net"]).cast(schemas.MONEY_SUM)
     )
-    return active_flags.unionByName(others)
+    spends = F.filter("_months", lambda m: m["positives"] > 0)
+    # The running total after each month with transactions; before the first one it is zero.
+    running = F.transform("_months", lambda _, i: net(F.slice("_months", F.lit(1), i + 1)))
+    idle_at_first = F.coalesce(age_of(F.get("_months", F.lit(0))) > 0, F.lit(True))
+    expired = month_distance(horizon, F.col("cohort_month")) >= LAST_AGE
+    flags = {
+        "full_single": (total("_months", "transactions") == 1)
+        & (F.get("_months", F.lit(0))["largest"] == face),
+        "multi_partial": total("_months", "positives") >= 2,
+        "never_redeemed": F.size("_months") == 0,
+        "same_month": net(F.filter("_months", lambda m: age_of(m) == 0)) >= face,
+        "long_dormancy": age_of(F.get(spends, F.lit(0))) >= 12,
+        "overdraft": F.exists(running, lambda r: r > face) | (idle_at_first & (face < 0)),
+        "refund": total("_months", "negatives") > 0,
+        "expired_partial": expired & (net("_months") > 0) & (net("_months") < face),
+    }
+    flags = {name: F.coalesce(is_active() & flag, F.lit(False)) for name, flag in flags.items()}
+    flags["voided"] = F.coalesce(F.col("status") == schemas.VOIDED_STATUS, F.lit(False))
+    return joined.select("card_id", *[flags[name].alias(name) for name in FLAGS])
 
 
 def behaviour_mix(tags: DataFrame) -> DataFrame:

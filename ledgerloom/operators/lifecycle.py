@@ -39,17 +39,22 @@ MONEY_SUM = schemas.MONEY_SUM
 MART_MONEY = schemas.MART_MONEY
 
 
+def is_active() -> Column:
+    """Whether a current card enters the mart."""
+    return (
+        (F.col("status") == schemas.ACTIVE_STATUS)
+        & F.col("issuance_date").isNotNull()
+        & F.col("issued_amount").isNotNull()
+    )
+
+
 def active_cards(current: DataFrame) -> DataFrame:
     """Current cards with status exactly ACTIVE and a known issue date and face value.
 
     Status is compared without trimming or case folding.  Any face value is
     kept, zero and negatives included.  Spent and expired cards are active.
     """
-    return current.where(
-        (F.col("status") == schemas.ACTIVE_STATUS)
-        & F.col("issuance_date").isNotNull()
-        & F.col("issued_amount").isNotNull()
-    ).select(
+    return current.where(is_active()).select(
         "card_id",
         "customer_id",
         "issuance_date",

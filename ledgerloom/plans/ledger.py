@@ -174,9 +174,7 @@ def redemption_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_behaviours(spark: SparkSession, folder: str) -> DataFrame:
     st = stages(spark, folder)
-    return behaviours.card_behaviours(
-        st.current_cards, st.active_cards, st.clean_redemptions, st.card_balances
-    )
+    return behaviours.card_behaviours(st.current_cards, st.clean_redemptions, st.horizon)
 
 
 def behaviour_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,9 +136,7 @@ def test_customer_rollup(stages):
 
 
 def test_behaviours(stages):
-    tags = behaviours.card_behaviours(
-        stages.current_cards, stages.active_cards, stages.clean_redemptions, stages.card_balances
-    )
+    tags = behaviours.card_behaviours(stages.current_cards, stages.clean_redemptions, stages.horizon)
     flags = {
         r.card_id: {f for f in behaviours.FLAGS if r[f]} for r in tags.collect()
     }

@@ -23,7 +23,7 @@ def test_card_without_value_or_spend_is_used_up_at_once(spark):
     free = issuance.where("card_id = 'C01'").withColumn("card_id", F.lit("C99"))
     free = free.withColumn("issued_amount", F.lit(0).cast("decimal(10,2)"))
     st = lifecycle.build_stages(issuance.unionByName(free), redemption)
-    tags = behaviours.card_behaviours(st.current_cards, st.active_cards, st.clean_redemptions, st.card_balances)
+    tags = behaviours.card_behaviours(st.current_cards, st.clean_redemptions, st.horizon)
     assert {r.card_id for r in tags.where("same_month").collect()} == {"C04", "C99"}
 
 
