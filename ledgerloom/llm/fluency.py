@@ -2,8 +2,9 @@
 
 The n-gram counts are a table spread over tasks by hash.  Documents are taken in blocks of a
 few megabytes; a block asks the table for each of its distinct n-grams once, however often
-they occur in it, and sums the answers per document.  N-grams and counts travel packed, so
-the corpus-wide exchange stays near the size of the text.
+they occur in it, and sums the answers per document.  N-grams and counts travel packed, and
+each length is counted and stored before the next one starts, so the corpus-wide exchange
+stays near the size of the text however long the n-grams get.
 
 A word's stupid-backoff score is the count of the n-gram that ends in it, divided by the
 count of the n-gram's beginning.  If the n-gram is unknown it is 0.4 times the score with
@@ -13,6 +14,7 @@ one word of context less.  Counts leave out the document itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.storage import stored
+from ledgerloom.llm.storage import shuffles_removed, stored
 from ledgerloom.llm.words import mix, slices, word_hashes
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 # What a word that no other document has counts as.
 UNSEEN = 0.5
@@ -43,15 +45,23 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     schema = "block long, n_words long, doc_ids array<long>, offsets array<long>, data binary"
     blocks = stored(texts.mapInArrow(_gather, schema), "text-blocks")
     total = blocks.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
-    parts = total * order // GRAMS_TOGETHER + 16
+    parts = total // GRAMS_TOGETHER + 16
+    counted = [_counted(blocks, n, parts).withColumn("n", F.lit(n)) for n in range(1, order + 1)]
+    # As many entries as a block has distinct n-grams, at most.
+    answer = F.sort_array(F.collect_list(F.struct("n", "part", "totals")))
+    answers = reduce(DataFrame.unionByName, counted).groupBy("block").agg(answer.alias("answers"))
+    schema = "doc_id long, n_words long, log_score double, mean_log_score double"
+    return blocks.drop("n_words").join(answers, "block", "left").mapInArrow(_score(order, total), schema)
+
+
+def _counted(blocks: DataFrame, n: int, parts: int) -> DataFrame:
+    """For each block and part of the count table: corpus-wide counts of the block's n-grams of ``n`` words."""
     asked = blocks.select("block", "offsets", "data").mapInArrow(
-        _ask(order, parts), "part int, block long, grams binary, counts binary"
+        _ask(n, parts), "part int, block long, grams binary, counts binary"
     )
     answers = asked.groupBy("part").applyInArrow(_count, "part int, block long, totals binary")
-    # As many entries as a block has distinct n-grams, at most.
-    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("answers"))
-    schema = "doc_id long, n_words long, log_score double, mean_log_score double"
-    return blocks.drop("n_words").join(answers, "block", "left").mapInArrow(_score(order, parts, total), schema)
+    with shuffles_removed(blocks.sparkSession):
+        return stored(answers, "gram-counts")
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,13 +100,13 @@ def _parts(grams: np.ndarray, parts: int) -> np.ndarray:
     return ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
 
 
-def _ask(order: int, parts: int):
+def _ask(n: int, parts: int):
     """For each block and part of the count table: distinct n-grams and their counts in the block."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch.column("block").to_pylist()):
-                grams, counts = np.unique(_grams(batch, row, order)[0], return_counts=True)
+                grams, counts = np.unique(_grams(batch, row, n)[0][-1], return_counts=True)
                 part, first = np.unique(_parts(grams, parts), return_index=True)
                 ends = np.append(first[1:], len(grams))
                 yield pa.RecordBatch.from_arrays(
@@ -113,12 +123,13 @@ def _ask(order: int, parts: int):
 
 
 def _by_byte(values: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on; sorted or small numbers compress well so."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """All first bytes, then all second ones, and so on, compressed; sorted or small numbers shrink most so."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
 def _from_bytes(data: bytes, kind: str) -> np.ndarray:
     width = np.dtype(kind).itemsize
+    data = zstandard.decompress(data)
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
 
 
@@ -133,7 +144,7 @@ def _count(table: pa.Table) -> pa.Table:
     return pa.table({"part": table.column("part"), "block": table.column("block"), "totals": answers})
 
 
-def _score(order: int, parts: int, total: int):
+def _score(order: int, total: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -141,9 +152,11 @@ def _score(order: int, parts: int, total: int):
                 sums = np.zeros(len(words))
                 if len(grams[0]):
                     answers = batch.column("answers")[row].as_py()
-                    totals = np.concatenate([_from_bytes(one["totals"], "<u8") for one in answers])
-                    distinct, place = np.unique(grams, return_inverse=True)
-                    counts = totals[place.reshape(grams.shape)] - _own_counts(grams, words)
+                    counts = np.zeros_like(grams)
+                    for n, same_length in enumerate(grams, 1):
+                        totals = np.concatenate([_from_bytes(one["totals"], "<u8") for one in answers if one["n"] == n])
+                        _, place = np.unique(same_length, return_inverse=True)
+                        counts[n - 1] = totals[place] - _own_counts(same_length, words)
                     counts[grams == 0] = 0
                     logs = _log_scores(counts, grams != 0, np.repeat(total - words, words))
                     sums = np.bincount(np.repeat(np.arange(len(words)), words), logs, minlength=len(words))
@@ -157,10 +170,10 @@ def _score(order: int, parts: int, total: int):
 
 
 def _own_counts(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """How often each word's n-grams occur in its own text."""
+    """How often the n-gram that ends at each word occurs in that word's own text."""
     owner = np.repeat(np.arange(len(words), dtype=np.uint64), words)
     _, place, counts = np.unique(mix(grams + mix(owner + _STEP)), return_inverse=True, return_counts=True)
-    return counts[place.reshape(grams.shape)].astype(np.uint64)
+    return counts[place].astype(np.uint64)
 
 
 def _log_scores(counts: np.ndarray, whole: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -171,20 +171,28 @@ def test_vector_links_equal_brute_force(spark):
 
 
 def test_scores_equal_a_plain_count(spark):
-    texts = ["a b a b c", "a b", "c a b d", "", None, "e"]
+    texts = ["a b a b c", "a b", "c a b d", "", None, "e", "b a b c", "b c a b"]
     words = [(text or "").split() for text in texts]
-    grams = [Counter([*zip(one), *zip(one, one[1:])]) for one in words]
+    grams = [Counter([*zip(one), *zip(one, one[1:]), *zip(one, one[1:], one[2:])]) for one in words]
     every = sum(grams, Counter())
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in fluency.score_documents(docs).collect():
         own, text = grams[row.doc_id], words[row.doc_id]
-        known = lambda *gram: every[gram] - own[gram]
-        expected = 0.0
-        for i, word in enumerate(text):
-            single = max(known(word), 0.5) / (sum(map(len, words)) - len(text))
-            if i and known(text[i - 1], word):
-                expected += math.log(known(text[i - 1], word) / known(text[i - 1]))
-            else:
-                expected += math.log(0.4 * single if i else single)
+        known = lambda gram: every[gram] - own[gram]
+
+        def score(gram):
+            if len(gram) == 1:
+                return max(known(gram), 0.5) / (sum(map(len, words)) - len(text))
+            return known(gram) / known(gram[:-1]) if known(gram) else 0.4 * score(gram[1:])
+
+        expected = sum(math.log(score(tuple(text[max(0, i - 2) : i + 1]))) for i in range(len(text)))
         assert row.log_score == pytest.approx(expected)
         assert (row.mean_log_score is None) == (not text)
+
+
+def test_usual_pairs_in_an_unusual_order_score_lower(spark):
+    """All adjacent pairs of both last texts are equally common; only the first one's triples are."""
+    texts = ["a b c", "a b c", "d b e", "d b e", "a b c", "a b e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {row.doc_id: row.log_score for row in fluency.score_documents(docs).collect()}
+    assert scores[4] > scores[5] + 0.5
