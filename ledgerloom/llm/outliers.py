@@ -3,7 +3,8 @@
 Documents of one language and source are compared by a vector of transformed text
 statistics.  Centre and covariance come from the three quarters of the documents that lie
 closest together (minimum covariance determinant), so junk can't widen the norm it is
-measured against.  Everything is DataFrame expressions and aggregates.
+measured against.  Both are drawn towards those of the whole language, the more so the fewer
+documents a source has, so no source's norm rests on a handful of texts alone.  Everything is DataFrame expressions and aggregates.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ CORE_FACTOR = 1.49
 # A chi-squared value with 4 degrees of freedom exceeds this in 5 of a million cases.
 CUTOFF = 30.0
 STEPS = 3
-# Smaller groups are judged with the other small groups of their language.
-LEAST_PEERS = 100
+LANGUAGE = ["language"]
+SOURCE = ["language", "peers"]
+# The language's norm counts as much as this many documents of a source.
+LANGUAGE_WEIGHT = 100
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = stored(counted.withColumn("base_failed", failed), "text-stats")
     points = _with_group(counted.where("not base_failed"))
-    judged = _distances(points, _robust_norms(points)).select(*counted.columns, "distance")
+    judged = _distances(points, _source_norms(points), SOURCE).select(*counted.columns, "distance")
     judged = judged.unionByName(counted.where("base_failed"), allowMissingColumns=True)
     return judged.drop("lang", "source").withColumn("kept", F.coalesce(F.col("distance") <= CUTOFF, F.lit(False)))
 
@@ -54,33 +57,56 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
 
 def _with_group(counted: DataFrame) -> DataFrame:
-    """Add the transformed statistics and the group of peers."""
+    """Add the transformed statistics, the language and the group of peers."""
     per_word = {
         "length": F.log(F.col("word_chars") / F.col("n_words")),
         "symbols": F.sqrt(F.col("n_symbols") / F.col("n_words")),
         "lines": F.sqrt(F.col("n_dup_lines") / F.col("n_words")),
         "repeats": F.sqrt(F.col("n_repeat_words") / F.col("n_words")),
     }
-    fine = F.xxhash64("lang", "source")
-    large = counted.groupBy(fine.alias("fine")).count().where(F.col("count") >= LEAST_PEERS).drop("count")
-    grouped = counted.withColumns(per_word).withColumn("own", fine).join(large, F.col("own") == large["fine"], "left")
-    return grouped.withColumn("peers", F.coalesce("fine", F.xxhash64("lang"))).drop("fine", "own")
+    # Hashes of null and of no value are the same, so whether a value is null is hashed too.
+    language, peers = (F.xxhash64(F.col(name).isNull(), name) for name in ("lang", "source"))
+    return counted.withColumns(per_word | {"language": language, "peers": peers})
 
 
-def _robust_norms(points: DataFrame) -> DataFrame:
-    """Per group of peers: centre (m_*) and triangular root of the covariance (r_*_*)."""
+def _source_norms(points: DataFrame) -> DataFrame:
+    """Norms of each language and source, drawn towards the language's."""
+    return _robust_norms(points, SOURCE, _robust_norms(points, LANGUAGE))
+
+
+def _robust_norms(points: DataFrame, group: list[str], wider: DataFrame | None = None) -> DataFrame:
+    """Per group: centre (m_*), covariance of the core (c_*_*) and the triangular root of the whole's (r_*_*)."""
     medians = [F.percentile_approx(x, 0.5, 1000).cast("double").alias(f"m_{x}") for x in SPREADS]
-    norms = points.groupBy("peers").agg(*medians)
+    norms = points.groupBy(*group).agg(*medians)
     for a, b in combinations_with_replacement(SPREADS, 2):
         norms = norms.withColumn(f"r_{b}_{a}", F.lit(SPREADS[a] if a == b else 0.0))
     for _ in range(STEPS):
-        measured = _distances(points, norms)
-        core = measured.groupBy("peers").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        closest = measured.join(core, "peers").where("distance <= limit")
-        norms = stored(_roots(closest.groupBy("peers").agg(*_moments())), "norms")
+        measured = _distances(points, norms, group)
+        core = measured.groupBy(*group).agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
+        closest = measured.join(core, group).where("distance <= limit")
+        moments = closest.groupBy(*group).agg(F.count("*").alias("n"), *_moments())
+        norms = stored(_roots(moments if wider is None else _drawn(moments, wider)), "norms")
     return norms
 
 
+def _drawn(moments: DataFrame, wider: DataFrame) -> DataFrame:
+    """Moments of the group's core together with LANGUAGE_WEIGHT documents spread like its language's core.
+
+    The covariance of the two together includes how far apart their centres are, so a source
+    unlike the rest of its language isn't rejected for that.
+    """
+    share = F.col("own.n") / (F.col("own.n") + LANGUAGE_WEIGHT)
+    both = lambda name: share * F.col(f"own.{name}") + (1 - share) * F.col(f"wide.{name}")
+    apart = lambda name: F.col(f"own.m_{name}") - F.col(f"wide.m_{name}")
+    centre = [both(f"m_{x}").alias(f"m_{x}") for x in SPREADS]
+    spread = [
+        (both(f"c_{b}_{a}") + share * (1 - share) * apart(a) * apart(b)).alias(f"c_{b}_{a}")
+        for a, b in combinations_with_replacement(SPREADS, 2)
+    ]
+    joined = moments.alias("own").join(wider.alias("wide"), F.col("own.language") == F.col("wide.language"))
+    return joined.select(*[F.col(f"own.{name}") for name in SOURCE], *centre, *spread)
+
+
 def _moments() -> list[F.Column]:
     means = [F.avg(x).alias(f"m_{x}") for x in SPREADS]
     return means + [F.covar_pop(a, b).alias(f"c_{b}_{a}") for a, b in combinations_with_replacement(SPREADS, 2)]
@@ -96,12 +122,12 @@ def _roots(moments: DataFrame) -> DataFrame:
                 value -= F.col(f"r_{row}_{earlier}") * F.col(f"r_{column}_{earlier}")
             root = F.sqrt(value) if i == j else value / F.col(f"r_{column}_{column}")
             moments = moments.withColumn(f"r_{row}_{column}", root)
-    return moments.drop(*[name for name in moments.columns if name.startswith("c_")])
+    return moments
 
 
-def _distances(points: DataFrame, norms: DataFrame) -> DataFrame:
+def _distances(points: DataFrame, norms: DataFrame, group: list[str]) -> DataFrame:
     """Add the squared Mahalanobis ``distance`` of each point from its peers' centre."""
-    joined = points.join(norms, "peers")
+    joined = points.join(norms, group)
     for i, row in enumerate(SPREADS):
         value = F.col(row) - F.col(f"m_{row}")
         for column in list(SPREADS)[:i]:

@@ -152,6 +152,16 @@ def test_near_classes_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in near_text.near_text_classes(docs).collect()} == dict(enumerate(expected))
 
 
+def test_small_unusual_source_has_its_own_norm(spark):
+    """A few tables of figures, made up here, beside many plain texts of the same language."""
+    table = lambda seed: " ".join(f"{word} | 1" for word in sentence(seed, 60).split())
+    rows = [(i, sentence(i), "en", ["prose", "letters"][i % 2]) for i in range(180)]
+    rows += [(1000 + i, table(i), "en", "tables") for i in range(40)]
+    rows += [(2000, table(99), "en", "prose")]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    assert {row.doc_id for row in outliers.judge_quality(docs).where("not kept").collect()} == {2000}
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = random.Random(5)
     vectors = []
