@@ -10,6 +10,8 @@ DROPPED_TAGS = frozenset(
     "head nav footer aside form script style noscript template iframe object svg canvas audio video map "
     "select textarea button dialog menu".split()
 )
+# Any other element ends a head that is still open, as its closing tag may be left out.
+HEAD_TAGS = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 # Words in a class, id or role that mark such elements.
 DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent "
@@ -47,6 +49,8 @@ class PageBlocks(HTMLParser):
         self.in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.open.pop()
         if tag == "a":
             self.in_link = True
         elif tag == "br":

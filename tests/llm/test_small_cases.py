@@ -4,7 +4,7 @@ import os
 import zlib
 from collections import Counter
 
-from ledgerloom.llm import curriculum, near_text, near_vectors, outliers, packing, page_text, placement
+from ledgerloom.llm import curriculum, near_text, near_vectors, outliers, packing, page_blocks, page_text, placement
 from ledgerloom.llm.tokens import encoder, tokenizer_path
 
 LONG = " ".join(f"word{i}" for i in range(100))
@@ -86,3 +86,9 @@ def test_article_is_cut_from_the_page(spark):
         1: ("T\nOne & two\nThree", 17),
         2: ("", 0),
     }
+
+
+def test_head_may_lack_its_closing_tag():
+    head = "<html><head><meta charset='utf-8'><title>T</title><style>p {}</style>"
+    for body in ("<body><p>One<p>Two", "<p>One<p>Two", "<b>One</b><p>Two"):
+        assert [text for _, text, _, _ in page_blocks.page_blocks(head + body)] == ["One", "Two"]
