@@ -1,7 +1,7 @@
 """Jobs over a folder of tables: each takes (spark, folder) and returns one row per item.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html)
-and ``embeddings`` (vec_id, embedding, label) as Parquet.  The vocabulary comes from the
+The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
+``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text) as Parquet.  The vocabulary comes from the
 folder that TOKENIZER_DIR names.
 """
 
@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import (
     curriculum,
     fluency,
+    infilling,
     near_text,
     near_vectors,
     outliers,
     packing,
     page_text,
     placement,
+    ranked_search,
+    secret_scan,
     token_archive,
     web_archive,
 )
@@ -91,3 +94,40 @@ def extracted_pages(spark: SparkSession, folder: str) -> DataFrame:
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How usual each document's word sequences are in the other documents."""
     return fluency.score_documents(_table(spark, folder, "documents"))
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut to train filling in its middle, with digests of the result and of the way back."""
+    return infilling.rearrange(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those that patterns alone find."""
+    by_pattern = F.filter("spans", lambda span: span["kind"].isin("assign", "access", "hex"))
+
+    def listed(spans: F.Column) -> F.Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return secret_scan.find_secrets(_table(spark, folder, "documents")).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
