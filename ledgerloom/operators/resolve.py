@@ -8,10 +8,30 @@ disagree, the id is ambiguous and left out rather than guessed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def version_bounds(content: list[str], arrival: str = "received_at") -> tuple[Column, Column]:
+    """Aggregates (latest, other) that tell a key's current record and whether it is in doubt.
+
+    Both hold a ``record`` from the latest arrival, the largest and the smallest there, so the
+    key is settled where the two are equal.  They come from a maximum and a minimum, so bounds
+    of parts of the records combine into those of all: max of ``latest``, min of ``other``.
+    """
+    record = F.struct(*content).alias("record")
+    return (
+        F.max(F.struct(F.col(arrival).alias("at"), record)),
+        F.min(F.struct((-F.unix_micros(arrival)).alias("neg"), record)),
+    )
+
+
+def settled_record(latest: str, other: str) -> Column:
+    """The record that both bounds agree on, or null."""
+    record = F.col(f"{latest}.record")
+    return F.when(record.eqNullSafe(F.col(f"{other}.record")), record)
+
+
 def _version_summary(df: DataFrame, key: str, arrival: str, latest: bool) -> DataFrame:
     """Per key: the winning arrival's largest and smallest record.
 
