@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import audits, behaviours, forecast, lifecycle, reports
+from ledgerloom.operators import accruals, audits, behaviours, forecast, lifecycle, refunds, reports, survival
 from ledgerloom.operators.ranking import with_position
 from ledgerloom.sources.tables import read_card_issuance, read_ledger
 
@@ -275,3 +275,23 @@ def mart_reconcile(
     return audits.mart_reconcile(
         mart_as_of_received(spark, folder, cutoff), cohort_mart(spark, folder)
     )
+
+
+def late_arrival_estimate(
+    spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Each month's final redeemed value as estimated at an arrival cut-off, beside what came."""
+    return accruals.late_arrival_estimate(read_ledger(spark, folder)[1], cutoff)
+
+
+def redemption_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    st = stages(spark, folder)
+    return accruals.redemption_forecast(st.cohort_mart, st.horizon)
+
+
+def refund_matching(spark: SparkSession, folder: str) -> DataFrame:
+    return refunds.refund_matching(clean_redemptions(spark, folder))
+
+
+def card_life_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return survival.card_life_curve(card_balances(spark, folder))
