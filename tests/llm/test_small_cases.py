@@ -92,3 +92,32 @@ def test_head_may_lack_its_closing_tag():
     head = "<html><head><meta charset='utf-8'><title>T</title><style>p {}</style>"
     for body in ("<body><p>One<p>Two", "<p>One<p>Two", "<b>One</b><p>Two"):
         assert [text for _, text, _, _ in page_blocks.page_blocks(head + body)] == ["One", "Two"]
+
+
+TWO = "<p>One long article text here.</p><p>And its second paragraph follows.</p>"
+TWO_TEXT = ["One long article text here.", "And its second paragraph follows."]
+
+
+def test_names_that_only_sound_like_menus_keep_their_text():
+    texts = lambda html: [text for _, text, _, _ in page_blocks.page_blocks(html)]
+    assert texts(f"<div class='elementor-widget-container'>{TWO}</div>") == TWO_TEXT
+    assert texts(f"<form>{TWO}<button>Send</button></form>") == TWO_TEXT
+    assert texts(f"<div class='page nav'>{TWO}<ul class='menu'><li>Home</ul></div>") == TWO_TEXT
+    inside = "<h2 id='related-work'>Before</h2><section id='discussion'><p>Talk</section><p class='share-price'>Up"
+    assert texts(f"<article>{TWO}{inside}</article>") == [*TWO_TEXT, "Before", "Talk", "Up"]
+    assert texts("<head><title>T</title>Bare text<p>Two") == ["Bare text", "Two"]
+
+
+def test_adverts_and_comments_go_at_any_length():
+    texts = lambda html: [text for _, text, _, _ in page_blocks.page_blocks(html)]
+    ad = "<p>x <span class='ad'><span>Buy</span> now cheap</span> y</p>"
+    assert texts(f"<article>{TWO}{ad}</article>") == [*TWO_TEXT, "x y"]
+    long = "<p>" + "me too " * 100
+    assert texts(f"{TWO}<section class='comments-area'>{long}</section><div class='ad'>{long}</div>") == TWO_TEXT
+    assert texts(f"{TWO}<p class='ad'>Buy</p><div class='sidebar'>Side</div>") == TWO_TEXT
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    for opened, closed in (("<div>", "</b>"), ("<div class='ad'>", "</div>"), ("<p><b id='x'>", "</i>")):
+        [*found] = page_blocks.page_blocks("first" + opened * 50_000 + closed * 50_000 + "<p>last")
+        assert found[0][1] == "first"
