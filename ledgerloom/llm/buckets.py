@@ -7,13 +7,15 @@ laid out in sorted runs and many small ones are compared in one vectorised step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.storage import stored
+
 GROUP = ["bucket", "block_a", "block_b"]
 PAIRS_AT_ONCE = 1 << 18
 
@@ -29,7 +31,7 @@ def block_pairs(rows: DataFrame, details: DataFrame, member: str, block_rows: in
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     own = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (
+    paired = (
         rows.join(sizes, "bucket")
         .withColumn("blocks", F.ceil(F.col("members") / block_rows).cast("int"))
         .withColumn("own", own)
@@ -40,10 +42,66 @@ def block_pairs(rows: DataFrame, details: DataFrame, member: str, block_rows: in
             F.greatest("own", "other").alias("block_b"),
             (F.col("own") > F.col("other")).alias("second"),
         )
-        .join(details, member)
-        .repartition(*GROUP)
-        .sortWithinPartitions(*GROUP, "second", member)
     )
+    return _in_groups(paired, details, member)
+
+
+def bucket_links(
+    rows: DataFrame, details: DataFrame, member: str, block_rows: int, link: Callable[[Iterator], Iterator]
+) -> DataFrame:
+    """Links (a long, b long) that join the members of every bucket as comparing all of them would.
+
+    ``link`` joins each member of a group to the first one it is linked to.  A bucket's smallest
+    member goes into each of its blocks, so a first round, which sends every row once, joins to
+    it most of a large bucket of near copies.  Only members left apart are then compared with the
+    other blocks; those already joined need no comparing among themselves.
+    """
+    rows = rows.select("bucket", member)
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.min(member).alias("lead"))
+    blocks = F.ceil(F.col("members") / block_rows).cast("int").alias("blocks")
+    sizes = stored(sizes.where("members > 1").select("bucket", "lead", "members", blocks), "buckets")
+    own = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    block = F.explode(F.when(F.col(member) == F.col("lead"), everywhere).otherwise(F.array(own)))
+    placed = rows.join(sizes, "bucket").select("bucket", member, block.alias("block_a"))
+    placed = placed.withColumn("block_b", F.col("block_a")).withColumn("second", F.lit(False))
+    links = stored(_in_groups(placed, details, member).mapInArrow(link, "a long, b long"), "links")
+
+    large = sizes.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    members = rows.join(large, "bucket").where(F.col(member) != F.col("lead"))
+    joined = links.select(F.col("a").alias(member), F.col("b").alias("lead"), F.lit(True).alias("joined")).distinct()
+    members = stored(members.join(joined, [member, "lead"], "left"), "members")
+    apart = members.where("joined is null").groupBy("bucket").agg(
+        F.ceil(F.count("*") / block_rows).cast("int").alias("apart")
+    )
+    if apart.isEmpty():
+        return links
+    # Blocks of members left apart come first and meet all blocks; the others meet only those.
+    is_apart = F.col("joined").isNull()
+    own = F.when(is_apart, F.pmod(F.xxhash64(member), F.col("apart"))).otherwise(
+        F.col("apart") + F.pmod(F.xxhash64(member), F.col("blocks"))
+    )
+    last = F.when(is_apart, F.col("apart") + F.col("blocks")).otherwise(F.col("apart")) - 1
+    met = (
+        members.join(apart, "bucket")
+        .withColumn("own", own.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .select(
+            "bucket",
+            member,
+            F.least("own", "other").alias("block_a"),
+            F.greatest("own", "other").alias("block_b"),
+            (F.col("own") > F.col("other")).alias("second"),
+        )
+    )
+    return links.unionByName(_in_groups(met, details, member).mapInArrow(link, "a long, b long"))
+
+
+def _in_groups(rows: DataFrame, details: DataFrame, member: str) -> DataFrame:
+    """The rows with their details, each partition sorted so that groups are contiguous."""
+    return rows.join(details, member).repartition(*GROUP).sortWithinPartitions(*GROUP, "second", member)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:

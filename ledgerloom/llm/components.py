@@ -34,6 +34,16 @@ def components(links: DataFrame) -> DataFrame:
     return pairs.select(F.col("node").alias("member"), F.col("near").alias("root")).unionByName(roots)
 
 
+def lowest_names(links: DataFrame, names: DataFrame) -> DataFrame:
+    """(id, lowest): the smallest ``name`` in the component of every id in ``links``.
+
+    ``names`` gives each id a ``name``, which several ids may share.
+    """
+    roots = components(links).withColumnRenamed("member", "id").join(names.select("id", "name"), "id")
+    lowest = roots.groupBy("root").agg(F.min("name").alias("lowest"))
+    return roots.select("id", "root").join(lowest, "root").select("id", "lowest")
+
+
 def _lowest(pairs: DataFrame) -> DataFrame:
     """Each pair with the smallest id among its node and the node's neighbours."""
     low = pairs.groupBy("node").agg(F.min("near").alias("low"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.buckets import block_pairs, lowest_linked, pairs_in, whole_groups
+from ledgerloom.llm.buckets import bucket_links, lowest_linked, pairs_in, whole_groups
 from ledgerloom.llm.components import components
 from ledgerloom.llm.darts import dart_signatures
 from ledgerloom.llm.storage import stored
@@ -32,43 +32,56 @@ def near_text_classes(docs: DataFrame, width: int = 5, similarity: float = 0.8)
     Links chain: a class holds every document reachable over linked texts.  Exact copies are
     folded into one text first, so thousands of copies cost no comparisons.  Null, empty and
     blank texts have no shingles; each is a class of its own.  A text of fewer than ``width``
-    words counts as one shingle.  Repeated rows with one doc_id give one row; rows without a
-    doc_id can't be referred to and are left out.  ``kept`` marks one document per class.
+    words counts as one shingle, and one of any length is compared whole.  Repeated rows give one
+    row; a doc_id with several texts gives one for each.  Rows without a doc_id can't be referred
+    to and are left out.  ``kept`` marks one text per class.
     """
-    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    texts = known.where(F.col("text").rlike("[^\\x20\\x09-\\x0D]")).select(
-        "doc_id", "text", F.sha2("text", 256).alias("digest")
-    )
-    schema = "doc_id long, digest string, bands array<long>, signature binary"
-    signed = stored(texts.mapInArrow(_signer(width), schema), "signatures")
-    first = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    members = signed.select("digest", F.col("doc_id").alias("member")).distinct().join(first, "digest")
-
-    distinct = signed.join(first, ["digest", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    buckets = distinct.select(F.explode("bands").alias("bucket"), "doc_id")
-    short = distinct.select("doc_id", "signature")
-    plausible = block_pairs(buckets, short, "doc_id", 1024).mapInArrow(_plausible_links(similarity), "a long, b long")
-
-    groups = components(plausible).select(F.col("root").alias("bucket"), F.col("member").alias("doc_id"))
-    related = texts.select("doc_id", "text").join(short, "doc_id").dropDuplicates(["doc_id"])
-    compared = block_pairs(groups, related, "doc_id", 256)
-    links = compared.mapInArrow(_proven_links(width, similarity), "a long, b long")
-    copies = members.where("member <> doc_id").select(F.col("member").alias("a"), F.col("doc_id").alias("b"))
-    classes = components(links.unionByName(copies)).withColumnRenamed("member", "doc_id")
-    class_id = F.coalesce("root", "doc_id")
-    return (
-        known.select("doc_id")
-        .distinct()
-        .join(classes, "doc_id", "left")
-        .select("doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept"))
-    )
+    return _classes(docs, width, similarity).drop("digest")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every near-duplicate class; rows without a doc_id stay."""
-    kept = near_text_classes(docs).where("kept").select("doc_id")
-    once = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    kept = _classes(docs).where("kept").select("doc_id", "digest").alias("kept")
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    named = docs.where("doc_id is not null").select(doc, "doc_id", F.sha2("text", 256).alias("digest")).alias("all")
+    same = (F.col("all.doc_id") == F.col("kept.doc_id")) & F.col("all.digest").eqNullSafe(F.col("kept.digest"))
+    once = named.join(kept, same, "left_semi").dropDuplicates(["doc_id", "digest"])
+    return once.select("doc.*").unionByName(docs.where("doc_id is null"))
+
+
+def _classes(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``near_text_classes`` with the ``digest`` of each text."""
+    digest = F.sha2("text", 256).alias("digest")
+    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", digest)
+    has_words = F.coalesce(F.col("text").rlike("[^\\x20\\x09-\\x0D]"), F.lit(False))
+    texts = known.where(has_words)
+    schema = "doc_id long, digest string, bands array<long>, signature binary"
+    signed = stored(texts.mapInArrow(_signer(width), schema), "signatures")
+    # Each distinct text has an id of its own, as doc_ids may repeat.
+    first = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    first = stored(first.withColumn("id", F.monotonically_increasing_id()), "texts")
+
+    distinct = signed.join(first, ["digest", "doc_id"]).dropDuplicates(["id"])
+    buckets = distinct.select(F.explode("bands").alias("bucket"), "id")
+    short = distinct.select("id", "signature")
+    plausible = bucket_links(buckets, short, "id", 1024, _plausible_links(similarity))
+
+    groups = stored(components(plausible).select(F.col("root").alias("bucket"), F.col("member").alias("id")), "groups")
+    related = first.join(groups.select("id"), "id", "left_semi")
+    related = texts.join(related, ["digest", "doc_id"]).select("id", "text").dropDuplicates(["id"]).join(short, "id")
+    links = bucket_links(groups, related, "id", 256, _proven_links(width, similarity))
+
+    roots = components(links).withColumnRenamed("member", "id")
+    by_text = first.join(roots, "id", "left").withColumn("class", F.coalesce("root", "id"))
+    keeper = by_text.groupBy("class").agg(F.min(F.struct("doc_id", "digest")).alias("keeper"))
+    by_text = by_text.select("digest", "class").join(keeper, "class")
+    class_id = F.col("keeper.doc_id").alias("class_id")
+    kept = (F.struct("doc_id", "digest") == F.col("keeper")).alias("kept")
+    with_class = signed.select("doc_id", "digest").distinct().join(by_text, "digest")
+    blank = known.where(~has_words).select("doc_id", "digest").distinct()
+    return with_class.select("doc_id", class_id, kept, "digest").unionByName(
+        blank.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(True).alias("kept"), "digest")
+    )
 
 
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -134,7 +147,7 @@ def _plausible_links(similarity: float):
                 left, right = left[apart], right[apart]
                 alike = (signature[left] == signature[right]).mean(axis=1) >= similarity - ESTIMATE_SLACK
                 roots = lowest_linked(len(roots), left[alike], right[alike], roots)
-            yield _links(table.column("doc_id").to_numpy(), roots)
+            yield _links(table.column("id").to_numpy(), roots)
 
     return link
 
@@ -153,7 +166,7 @@ def _proven_links(width: int, similarity: float):
                 likely = alike >= similarity - ESTIMATE_SLACK
                 order = np.argsort(-alike[likely], kind="stable")
                 roots = _join_similar(sets, left[likely][order], right[likely][order], roots, similarity)
-            yield _links(table.column("doc_id").to_numpy(), roots)
+            yield _links(table.column("id").to_numpy(), roots)
 
     return link
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.buckets import block_pairs, lowest_linked, pairs_in, whole_groups
-from ledgerloom.llm.components import components
+from ledgerloom.llm.components import lowest_names
 from ledgerloom.llm.rotations import probe_keys
 from ledgerloom.llm.storage import stored
 
@@ -33,44 +33,39 @@ def near_vector_links(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     ``cosine``.  ``n_links`` counts the vectors linked directly, ``component_id`` is the smallest
     vec_id reachable over links and ``kept`` marks it.  Vectors without a label, null, empty or
     zero ones and those with a null or non-finite component link with nothing, as do vectors of
-    different lengths.  Equal vectors are folded into one before hashing.  Repeated vec_ids with
-    one vector count once; rows without a vec_id are left out.
+    different lengths.  Equal vectors are folded into one before hashing.  Repeated rows count
+    once; a vec_id with several vectors gives a row for each.  Rows without a vec_id are left out.
     """
     known = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), "label", "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    sound = F.coalesce(sound, F.lit(False))
     usable = known.where(sound).distinct()
-    folded = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    folded = stored(folded, "vectors")
-    members = usable.join(folded, ["label", "embedding"]).select("vec_id", "first", "copies")
+    folded = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("name"), F.count("*").alias("copies"))
+    # Each distinct vector has an id of its own, as vec_ids may repeat.
+    folded = stored(folded.withColumn("id", F.monotonically_increasing_id()), "vectors")
+    members = usable.join(folded, ["label", "embedding"]).select("vec_id", "id", "name", "copies")
 
-    schema = "first long, keys array<long>, unit array<double>"
     space = F.xxhash64("label", F.size("embedding")).alias("space")
-    hashed = stored(folded.select("first", "embedding", space).mapInArrow(_hash, schema), "vector-keys").join(folded.select("first", "copies"), "first")
-    buckets = hashed.select(F.explode("keys").alias("bucket"), "first")
-    compared = block_pairs(buckets, hashed, "first", BLOCK_ROWS)
-    found = stored(compared.mapInArrow(_compare(cosine), "first long, near long, links long"), "vector-links")
-    links = found.groupBy("first").agg(F.sum("links").alias("links"))
-    roots = components(found.select(F.col("first").alias("a"), F.col("near").alias("b")))
-
-    linked = members.join(links, "first", "left").join(roots.withColumnRenamed("member", "first"), "first", "left")
+    hashed = folded.select("id", "embedding", space).mapInArrow(_hash, "id long, keys array<long>, unit array<double>")
+    hashed = stored(hashed, "vector-keys").join(folded.select("id", "copies"), "id")
+    buckets = hashed.select(F.explode("keys").alias("bucket"), "id")
+    compared = block_pairs(buckets, hashed, "id", BLOCK_ROWS)
+    found = stored(compared.mapInArrow(_compare(cosine), "id long, near long, links long"), "vector-links")
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    lowest = lowest_names(found.select(F.col("id").alias("a"), F.col("near").alias("b")), folded)
+
+    component = F.coalesce("lowest", "name")
+    linked = members.join(links, "id", "left").join(lowest, "id", "left")
     linked = linked.select(
         "vec_id",
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.coalesce("root", "first").alias("component_id"),
-    )
-    component = F.coalesce("component_id", "vec_id")
-    return (
-        known.select("vec_id")
-        .distinct()
-        .join(linked, "vec_id", "left")
-        .select(
-            "vec_id",
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-            component.alias("component_id"),
-            (component == F.col("vec_id")).alias("kept"),
-        )
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("vec_id")).alias("kept"),
     )
+    alone = known.where(~sound).select("vec_id").distinct()
+    none = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
+    return linked.unionByName(alone.select("vec_id", *none))
 
 
 def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +73,7 @@ def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [np.array(values, dtype=np.float64) for values in batch.column("embedding").to_pylist()]
         space = batch.column("space").to_numpy().view(np.uint64)
-        firsts = batch.column("first").to_numpy()
+        ids = batch.column("id").to_numpy()
         for width in {len(row) for row in rows}:
             own = [i for i, row in enumerate(rows) if len(row) == width]
             matrix = np.stack([rows[i] for i in own])
@@ -89,11 +84,11 @@ def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.arange(len(own) + 1, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(firsts[own]),
+                    pa.array(ids[own]),
                     pa.ListArray.from_arrays(ends * TABLES * PROBES, pa.array(keys.reshape(-1))),
                     pa.ListArray.from_arrays(ends * width, pa.array(units.reshape(-1))),
                 ],
-                ["first", "keys", "unit"],
+                ["id", "keys", "unit"],
             )
 
 
@@ -103,7 +98,7 @@ def _compare(cosine: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, ends in whole_groups(batches):
             n = table.num_rows
-            bucket, ids, copies = (table.column(name).to_numpy() for name in ("bucket", "first", "copies"))
+            bucket, ids, copies = (table.column(name).to_numpy() for name in ("bucket", "id", "copies"))
             keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(n, TABLES, PROBES)
             units = table.column("unit").combine_chunks()
             width = np.diff(units.offsets.to_numpy())
@@ -126,7 +121,7 @@ def _compare(cosine: float):
             hit = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[hit]), pa.array(ids[roots[hit]]), pa.array(links[hit].astype(np.int64))],
-                ["first", "near", "links"],
+                ["id", "near", "links"],
             )
 
     return compare

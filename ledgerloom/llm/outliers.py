@@ -4,7 +4,11 @@ Documents of one language and source are compared by a vector of transformed tex
 statistics.  Centre and covariance come from the three quarters of the documents that lie
 closest together (minimum covariance determinant), so junk can't widen the norm it is
 measured against.  Both are drawn towards those of the whole language, the more so the fewer
-documents a source has, so no source's norm rests on a handful of texts alone.  Everything is DataFrame expressions and aggregates.
+documents a source has, so no source's norm rests on a handful of texts alone.  Everything is
+DataFrame expressions and aggregates.
+
+There are as many norms as languages and sources, so they are sent to the documents, not the
+documents to them: a language that holds most of the corpus stays spread over all tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.rows import near, row_key, without
 from ledgerloom.llm.storage import stored
 from ledgerloom.llm.text_stats import add_text_stats
 
@@ -33,27 +38,28 @@ LANGUAGE_WEIGHT = 100
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, text_key, the text statistics, base_failed, distance, kept.
+    """One row per document: doc_id, row_key, the text statistics, base_failed, distance, kept.
 
     ``base_failed``: fewer than 50 words, or over half the words in repeated three-word
     windows.  ``kept`` is false for those and for outliers.  Null and empty texts fail.  A null
-    language or source is a value like any other.  ``text_key`` tells rows with one doc_id apart.
+    language or source is a value like any other.  ``row_key`` tells rows with one doc_id apart.
+    Texts of any length are counted whole, and repeated rows are judged alike.
     """
-    known = docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("text_key"))
+    known = docs.select("doc_id", "text", "lang", "source", row_key(docs).alias("row_key"))
     counted = add_text_stats(known).drop("text")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = stored(counted.withColumn("base_failed", failed), "text-stats")
     points = _with_group(counted.where("not base_failed"))
-    judged = _distances(points, _source_norms(points), SOURCE).select(*counted.columns, "distance")
+    norms = _source_norms(points)
+    judged = _distances(points, near(norms, norms.count()), SOURCE).select(*counted.columns, "distance")
     judged = judged.unionByName(counted.where("base_failed"), allowMissingColumns=True)
     return judged.drop("lang", "source").withColumn("kept", F.coalesce(F.col("distance") <= CUTOFF, F.lit(False)))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that ``judge_quality`` rejects."""
-    rejected = judge_quality(docs).where("not kept").select("doc_id", "text_key").distinct()
-    same = docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (F.xxhash64(docs["text"]) == rejected["text_key"])
-    return docs.join(rejected, same, "left_anti")
+    rejected = judge_quality(docs).where("not kept").select("doc_id", "row_key").distinct()
+    return without(docs, rejected)
 
 
 def _with_group(counted: DataFrame) -> DataFrame:
@@ -77,13 +83,14 @@ def _source_norms(points: DataFrame) -> DataFrame:
 def _robust_norms(points: DataFrame, group: list[str], wider: DataFrame | None = None) -> DataFrame:
     """Per group: centre (m_*), covariance of the core (c_*_*) and the triangular root of the whole's (r_*_*)."""
     medians = [F.percentile_approx(x, 0.5, 1000).cast("double").alias(f"m_{x}") for x in SPREADS]
-    norms = points.groupBy(*group).agg(*medians)
+    norms = stored(points.groupBy(*group).agg(*medians), "norms")
+    n_groups = norms.count()
     for a, b in combinations_with_replacement(SPREADS, 2):
         norms = norms.withColumn(f"r_{b}_{a}", F.lit(SPREADS[a] if a == b else 0.0))
     for _ in range(STEPS):
-        measured = _distances(points, norms, group)
+        measured = _distances(points, near(norms, n_groups), group)
         core = measured.groupBy(*group).agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        closest = measured.join(core, group).where("distance <= limit")
+        closest = measured.join(near(core, n_groups), group).where("distance <= limit")
         moments = closest.groupBy(*group).agg(F.count("*").alias("n"), *_moments())
         norms = stored(_roots(moments if wider is None else _drawn(moments, wider)), "norms")
     return norms

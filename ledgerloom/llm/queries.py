@@ -73,12 +73,12 @@ def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How often, and when in the training run, each document is used."""
-    return curriculum.plan_mix(_table(spark, folder, "documents")).drop("text_key")
+    return curriculum.plan_mix(_table(spark, folder, "documents")).drop("row_key")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of each document and whether it passes the quality rules."""
-    return outliers.judge_quality(_table(spark, folder, "documents")).drop("text_key")
+    return outliers.judge_quality(_table(spark, folder, "documents")).drop("row_key")
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

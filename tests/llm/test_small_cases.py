@@ -1,12 +1,29 @@
 """Each operator on small tables with nulls, empty texts, repeats and ties."""
 
 import os
+import random
 import zlib
 from collections import Counter
 
-from ledgerloom.llm import curriculum, near_text, near_vectors, outliers, packing, page_blocks, page_text, placement
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from ledgerloom.llm import (
+    buckets,
+    components,
+    curriculum,
+    near_text,
+    near_vectors,
+    outliers,
+    packing,
+    page_blocks,
+    page_text,
+    placement,
+)
 from ledgerloom.llm.tokens import encoder, tokenizer_path
 
+DOCUMENT = "doc_id long, text string, lang string, source string"
 LONG = " ".join(f"word{i}" for i in range(100))
 
 
@@ -28,6 +45,37 @@ def test_vectors_link_within_a_label(spark):
     assert links == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4), 5: (0, 5), 6: (0, 6)}
 
 
+def test_vectors_that_share_an_id_are_kept_apart(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [0.0, 1.0], 1), (3, [0.01, 1.0], 1), (1, None, 1)]
+    out = near_vectors.near_vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in out.collect()) == [
+        (1, 0, 1), (1, 0, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1)
+    ]
+
+
+def test_large_buckets_are_joined_as_if_all_were_compared(spark):
+    """Numbers are linked when close: one dense run, stragglers that only chain to it, and others."""
+    values = {i: 1000 + i % 7 for i in range(60)} | {60: 1009, 61: 1012, 62: 1015, 63: 2000, 64: 2001, 65: 3000}
+    rows = spark.createDataFrame([(5, i) for i in values] + [(6, 63), (6, 65)], "bucket long, id long")
+    details = spark.createDataFrame(list(values.items()), "id long, value long")
+    seen = spark.sparkContext.accumulator(0)
+
+    def link(batches):
+        for table, ends in buckets.whole_groups(batches):
+            seen.add(table.num_rows)
+            value, ids, roots = table.column("value").to_numpy(), table.column("id").to_numpy(), np.arange(len(ends))
+            for left, right in buckets.pairs_in(table, ends):
+                close = abs(value[left] - value[right]) <= 3
+                roots = buckets.lowest_linked(len(roots), left[close], right[close], roots)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[roots])], ["a", "b"])
+
+    links = buckets.bucket_links(rows, details, "id", 8, link)
+    roots = {r.member: r.root for r in components.components(links).collect()}
+    assert roots == {i: 0 for i in range(63)} | {63: 63, 64: 63}
+    # Comparing all blocks with each other would send every row nine times.
+    assert seen.value < 4 * len(values)
+
+
 def test_plan_covers_all_lengths_and_is_tight():
     counts = {length: 1 + length % 7 for length in range(1, 1025)}
     used = Counter()
@@ -62,9 +110,45 @@ def test_word_cache_gives_the_same_ids():
     assert [zlib.crc32(x) for x in tool.encode(texts)] == [zlib.crc32(x) for x in packed]
 
 
-def test_shares_respect_the_cap():
-    shares = curriculum.share_out([10, 100, 0], [5.0, 1.0, 1.0], 3)
-    assert shares == [30.0, 80.0, 0.0]
+def test_shares_respect_the_cap(spark):
+    schema = "source_size long, weight double"
+    sources = spark.createDataFrame([(10, 5.0), (100, 1.0), (0, 1.0)], schema)
+    shares = {row.source_size: row.target for row in curriculum.share_out(sources, 3).collect()}
+    assert shares == {10: 30.0, 100: 80.0, 0: 0.0}
+
+
+def test_taken_words_come_near_their_targets(spark):
+    """Sources of every kind of sizes: less is missing than the smallest unused document has."""
+    draw = random.Random(2)
+    sizes = {"few": [2000, 900, 40, 7], "many": [draw.randint(1, 300) for _ in range(200)], "one": [500]}
+    sizes |= {"equal": [10] * 90, "none": [0, 0], None: [draw.randint(1, 3000) for _ in range(30)]}
+    rows = [(source, "w " * n) for source, all_sizes in sizes.items() for n in all_sizes]
+    docs = spark.createDataFrame([(i, text, "en", source) for i, (source, text) in enumerate(rows)], DOCUMENT)
+    plan = curriculum.plan_mix(docs).collect()
+    assert len(plan) == len(rows)
+    assert sum({r.source: r.target for r in plan}.values()) == pytest.approx(sum(map(sum, sizes.values())))
+    for source, own in sizes.items():
+        used = [r for r in plan if r.source == source]
+        assert sorted(r.size for r in used) == sorted(own)
+        gap = used[0].target - sum(r.taken for r in used)
+        fewest = min(r.passes for r in used)
+        spare = [r.size for r in used if r.size and r.passes == fewest < 3]
+        assert -1e-6 <= gap < min(spare, default=1)
+        assert all(len(r.moments) == r.passes and r.passes - fewest <= 1 for r in used)
+        assert all(0 <= moment <= 1 for r in used for moment in r.moments)
+
+
+def test_rows_that_share_an_id_are_kept_apart(spark):
+    """One doc_id on other texts, and one text with its id in two sources."""
+    texts = [LONG, " ".join(f"other{i}" for i in range(100))]
+    rows = [(1, texts[0], "en", "a"), (1, texts[1], "en", "a"), (1, texts[0], "en", "b"), (2, "few words", "en", "a")]
+    docs = spark.createDataFrame([*rows, (2, texts[0], "en", "c")], DOCUMENT)
+    good = outliers.keep_good(docs)
+    assert sorted(map(tuple, good.collect())) == sorted([*rows[:3], (2, texts[0], "en", "c")])
+    mixed = {tuple(row) for row in curriculum.mix(good).collect()}
+    planned = [r for r in curriculum.plan_mix(good).collect() if r.passes]
+    assert len(mixed) == len(planned) and {row[3] for row in mixed} == {r.source for r in planned}
+    assert {row.text for row in near_text.drop_near_copies(docs).collect()} == {*texts, "few words"}
 
 
 def test_short_and_repetitive_texts_fail(spark):
