@@ -68,7 +68,9 @@ def _classes(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFr
 
     groups = stored(components(plausible).select(F.col("root").alias("bucket"), F.col("member").alias("id")), "groups")
     related = first.join(groups.select("id"), "id", "left_semi")
-    related = texts.join(related, ["digest", "doc_id"]).select("id", "text").dropDuplicates(["id"]).join(short, "id")
+    related = texts.join(related, ["digest", "doc_id"]).select("id", "text").dropDuplicates(["id"])
+    # Stored, so that finding these texts among all others happens once.
+    related = stored(related, "related").join(short, "id")
     links = bucket_links(groups, related, "id", 256, _proven_links(width, similarity))
 
     roots = components(links).withColumnRenamed("member", "id")
