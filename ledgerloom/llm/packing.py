@@ -31,7 +31,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, room: int = 1024, end_id: in
     or empty text is one end token.  Repeated doc_ids, null ones too, are packed once per row.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    pieces = stored(texts.mapInArrow(_cutter(tokenizer, room, end_id), PIECE_SCHEMA), "pieces")
+    pieces = stored(texts.mapInArrow(cutter(tokenizer, room, end_id), PIECE_SCHEMA), "pieces")
     return pack(pieces, room)
 
 
@@ -121,21 +121,21 @@ def _tightest_pair(free: Counter, gap: int, least: int) -> tuple[int, int] | Non
     return pair
 
 
-def _cutter(tokenizer: str, room: int, end_id: int):
-    """Token ids of each text, cut into pieces of at most ``room`` ids."""
+def cutter(tokenizer: str, room: int, end_id: int, carried: tuple = ("doc_id",)):
+    """Token ids of each text, cut into pieces of at most ``room`` ids, each with its text's ``carried`` numbers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
+            owners = zip(*[batch.column(name).to_pylist() for name in carried])
             rows = []
-            for doc_id, tokens in zip(ids, encoded(batch.column("text").to_pylist(), tokenizer, end_id)):
+            for owner, tokens in zip(owners, encoded(batch.column("text").to_pylist(), tokenizer, end_id)):
                 n = len(tokens) // ID_BYTES
                 starts = [0, *range(n % room or room, n, room)]
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], n])):
                     crc = zlib.crc32(tokens[start * ID_BYTES : stop * ID_BYTES])
-                    rows.append((doc_id, piece, start, stop - start, crc))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+                    rows.append((*owner, piece, start, stop - start, crc))
+            kinds = [*[pa.int64()] * len(carried), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            names = [*carried, "piece", "start", "length", "ids_crc32"]
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 

@@ -15,12 +15,14 @@ from ledgerloom.llm import (
     curriculum,
     near_text,
     near_vectors,
+    ordered_packing,
     outliers,
     packing,
     page_blocks,
     page_text,
     placement,
 )
+from ledgerloom.llm.storage import stored
 from ledgerloom.llm.tokens import encoder, tokenizer_path
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
@@ -102,6 +104,40 @@ def test_packed_sequences_have_no_gaps(spark):
         assert end <= 1024
 
 
+def test_sequences_keep_the_order_of_the_documents(spark):
+    """Documents of many lengths, and one that returns at even distances."""
+    draw = random.Random(3)
+    texts = ["again " * 40 if i % 100 == 50 else "word " * draw.randint(5, 400) for i in range(600)]
+    rows = [(0 if i % 100 == 50 else i + 1, text) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
+    for given in (docs, stored(docs, "test-order")):
+        packed = ordered_packing.pack_in_order(given, tokenizer_path(), together=10).collect()
+        n_sequences = len({r.sequence_id for r in packed})
+        assert {r.sequence_id for r in packed} == set(range(n_sequences))
+        assert n_sequences <= 1.15 * sum(r.length for r in packed) / 1024 + 1
+        assert Counter(r.doc_id for r in packed) == Counter(doc_id for doc_id, _ in rows)
+        moves = sorted(abs(r.sequence_id / n_sequences - r.doc_id / 600) for r in packed if r.doc_id)
+        assert moves[len(moves) // 2] < 0.05 and moves[-1] < 0.15
+        returns = sorted(r.sequence_id / n_sequences for r in packed if r.doc_id == 0)
+        assert all(later - earlier > 0.05 for earlier, later in zip(returns, returns[1:]))
+
+
+def test_pieces_hold_every_token_once(spark):
+    """Against the tokenizer's own ids, with a text of many sequences, odd texts and a repeated id."""
+    texts = [LONG * 60, "a b", None, "", " \n", "é\U0001f600 中", LONG, LONG]
+    docs = spark.createDataFrame([(min(i, 6), text) for i, text in enumerate(texts)], "doc_id long, text string")
+    plain = encoder(tokenizer_path()).tokenizer
+    expected = []
+    for i, text in enumerate(texts):
+        ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
+        cuts = [0, *range(len(ids) % 1024 or 1024, len(ids), 1024), len(ids)]
+        for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+            packed = b"".join(one.to_bytes(4, "little") for one in ids[start:stop])
+            expected.append((min(i, 6), piece, start, stop - start, zlib.crc32(packed)))
+    got = packing.pack_documents(docs, tokenizer_path()).collect()
+    assert sorted(tuple(r)[:5] for r in got) == sorted(expected)
+
+
 def test_word_cache_gives_the_same_ids():
     texts = ["", " ", "a  b", "a \n b\n\nc", "don't it's 'll", "a b ", "x  y", LONG]
     tool = encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
