@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm import curriculum, near_text, outliers, packing
+from ledgerloom.llm import curriculum, near_text, ordered_packing, outliers
 from ledgerloom.llm.storage import stored
 from ledgerloom.llm.tokens import tokenizer_path
 
@@ -28,8 +28,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 1024."""
-    return packing.pack_documents(docs, tokenizer_path())
+    """Place every document's tokens in sequences of 1024, in the training order in which ``docs`` is stored."""
+    return ordered_packing.pack_in_order(docs, tokenizer_path())
 
 
 STAGES = [
