@@ -1,19 +1,20 @@
 """Streaming jobs over the live transaction feed.
 
 * ``dedupe_first_arrival``: pass each redemption_id on once, with its
-  earliest-received record; the per-id state is a streaming aggregation in
-  Spark's state store, so state lookups cost one key per arriving id.
+  earliest-received record.
 * ``monthly_nets``: net redeemed per calendar month with a close 35 days
   after month end; records received after the close are counted as late.
-* ``card_totals``: live per-card running totals as a streaming aggregation.
+* ``card_totals``: live per-card running totals.
 
-Every query checkpoints its progress and writes through sinks that are
-exactly-once: the file sink's commit log, or a per-batch partition that a
-re-run overwrites.
+Every query checkpoints its progress and writes each batch to a partition of
+its own, which a re-run overwrites.  What a query must know of earlier batches
+it reads from those partitions, with joins and sums that Spark spreads and
+spills, so memory does not grow with the number of ids and cards ever seen.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,61 +27,69 @@ from ledgerloom.sources.tables import read_if_written
 CLOSE_DAYS = 35
 
 
-def _first_state(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation per redemption_id: earliest record, conflict witness, last arrival.
+CONTENT = [c for c in schemas.CARD_REDEMPTION.names if c not in ("redemption_id", "received_at")]
 
-    ``lo`` is the earliest arrival with its smallest record and ``hi`` the
-    earliest arrival (largest negated time) with its largest record; the two
-    records differ exactly when the earliest deliveries disagree.
+
+def _first_records(rows: DataFrame) -> DataFrame:
+    """Per redemption_id: the earliest record ``first``, and ``rival`` where the earliest deliveries disagree.
+
+    The two are the smallest and the largest record of the earliest arrival
+    (largest negated time), so each task reduces an id to one row before the shuffle.
     """
-    content = [c for c in schemas.CARD_REDEMPTION.names if c not in ("redemption_id", "received_at")]
-    return stream.groupBy("redemption_id").agg(
-        F.min(F.struct(F.col("received_at").alias("_at"), *content)).alias("lo"),
-        F.max(F.struct((-F.unix_micros("received_at")).alias("_neg"), *content)).alias("hi"),
-        F.max("received_at").alias("_last"),
+    bounds = rows.groupBy("redemption_id").agg(
+        F.min(F.struct("received_at", F.struct(*CONTENT).alias("record"))).alias("lo"),
+        F.max(F.struct(-F.unix_micros("received_at"), F.struct(*CONTENT).alias("record"))).alias("hi"),
+    )
+    return bounds.select(
+        "redemption_id",
+        F.col("lo.received_at").alias("received_at"),
+        F.col("lo.record").alias("first"),
+        F.when(~F.col("lo.record").eqNullSafe(F.col("hi.record")), F.col("hi.record")).alias("rival"),
     )
 
 
 def dedupe_first_arrival(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Start the dedupe query: pass each redemption_id on once, with its earliest record.
 
-    The per-id state is a streaming aggregation in Spark's state store (no
-    Python per record).  A batch writes the ids that no earlier batch has
-    written, under ``root/emitted/batch_id=N``, so an id that arrives late or
-    at the very instant another batch ended is passed on too.  A re-run of
-    batch N looks only at earlier batches and overwrites its own partition,
-    so restarts neither repeat nor lose an id.  A batch noted as complete
-    under ``root/complete`` is not written again, so its files keep their names
-    and a stream that reads them counts each id once.  Ids whose earliest
-    deliveries disagree are not passed on.
+    A batch writes the ids that no earlier batch has written, under
+    ``root/emitted/batch_id=N``, so an id that arrives late or at the very
+    instant another batch ended is passed on too.  Ids whose earliest
+    deliveries disagree are not passed on; two such deliveries are kept under
+    ``root/held`` and join the next batch, where an earlier record may settle
+    the id.  What was passed on and what is held tell all there is to know of
+    earlier batches, so no id is held in memory between them.
+
+    A re-run of batch N looks only at earlier batches and overwrites its own
+    partitions, so restarts neither repeat nor lose an id.  A batch noted as
+    complete under ``root/complete`` is not written again, so its files keep
+    their names and a stream that reads them counts each id once.
     """
-    content = [c for c in schemas.CARD_REDEMPTION.names if c not in ("redemption_id", "received_at")]
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if read_if_written(spark, f"{root}/complete/batch_id={batch_id}") is not None:
-            # The batch must still run, for its part of the state to be kept.
-            batch.write.format("noop").mode("overwrite").save()
             return
-        agreed = F.lit(True)
-        for c in content:
-            agreed = agreed & F.col(f"lo.{c}").eqNullSafe(F.col(f"hi.{c}"))
-        new = batch.where(agreed)
+        held = read_if_written(spark, f"{root}/held")
+        if held is not None:
+            batch = batch.unionByName(held.where(F.col("batch_id") == batch_id - 1).drop("batch_id"))
+        new = _first_records(batch)
         emitted = read_if_written(spark, f"{root}/emitted")
         if emitted is not None:
             earlier = emitted.where(F.col("batch_id") < batch_id).select("redemption_id")
             new = new.join(earlier, "redemption_id", "left_anti")
-        new.select(
-            "redemption_id",
-            *[F.col(f"lo.{c}").alias(c) for c in content],
-            F.col("lo._at").alias("received_at"),
-        ).write.mode("overwrite").parquet(f"{root}/emitted/batch_id={batch_id}")
+        new = new.persist(StorageLevel.DISK_ONLY)
+        agreed = new.where(F.col("rival").isNull()).select("redemption_id", "first.*", "received_at")
+        agreed.write.mode("overwrite").parquet(f"{root}/emitted/batch_id={batch_id}")
+        both = F.explode(F.array("first", "rival")).alias("record")
+        disputed = new.where(F.col("rival").isNotNull()).select("redemption_id", "received_at", both)
+        disputed.select("redemption_id", "record.*", "received_at").write.mode("overwrite").parquet(
+            f"{root}/held/batch_id={batch_id}"
+        )
+        new.unpersist()
         spark.range(1).write.mode("overwrite").parquet(f"{root}/complete/batch_id={batch_id}")
 
     return (
-        _first_state(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(emit)
         .trigger(availableNow=True)
         .start()
@@ -177,44 +186,34 @@ def read_monthly_nets(
 
 
 def card_totals(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """Start the per-card totals query: a streaming aggregation in update mode."""
-    totals = (
-        stream.where(F.col("card_id").isNotNull() & F.col("redemption_amount").isNotNull())
-        .groupBy("card_id")
-        .agg(
+    """Start the per-card totals query: per batch, what it adds to each card, under ``root/sums``."""
+
+    def write_sums(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("card_id").isNotNull() & F.col("redemption_amount").isNotNull())
+        sums = rows.groupBy("card_id").agg(
             F.count(F.lit(1)).alias("transactions"),
             F.sum("redemption_amount").alias("net_redeemed"),
             F.max("redemption_date").alias("last_redemption_date"),
         )
-    )
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+        sums.write.mode("overwrite").parquet(f"{root}/sums/batch_id={batch_id}")
 
     return (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_changes)
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write_sums)
         .trigger(availableNow=True)
         .start()
     )
 
 
 def read_card_totals(spark: SparkSession, root: str, current: DataFrame) -> DataFrame:
-    """Each card's latest totals, with the balance left on cards that have a current record."""
-    changes = spark.read.parquet(f"{root}/changes")
-    latest = changes.groupBy("card_id").agg(
-        F.max_by(
-            F.struct("transactions", "net_redeemed", "last_redemption_date"), "batch_id"
-        ).alias("r")
+    """Each card's totals so far, with the balance left on cards that have a current record."""
+    totals = spark.read.parquet(f"{root}/sums").groupBy("card_id").agg(
+        F.sum("transactions").alias("transactions"),
+        F.sum("net_redeemed").cast(schemas.TOTAL_MONEY).alias("net_redeemed"),
+        F.max("last_redemption_date").alias("last_redemption_date"),
     )
     faces = current.select("card_id", "issued_amount")
-    return latest.join(faces, "card_id", "left").select(
-        "card_id",
-        F.col("r.transactions").alias("transactions"),
-        F.col("r.net_redeemed").cast(schemas.TOTAL_MONEY).alias("net_redeemed"),
-        F.col("r.last_redemption_date").alias("last_redemption_date"),
-        (F.col("issued_amount") - F.col("r.net_redeemed"))
-        .cast(schemas.TOTAL_MONEY)
-        .alias("live_balance"),
+    return totals.join(faces, "card_id", "left").select(
+        *totals.columns,
+        (F.col("issued_amount") - F.col("net_redeemed")).cast(schemas.TOTAL_MONEY).alias("live_balance"),
     )
