@@ -1,16 +1,16 @@
 """Keyed tables maintained from a stream of arriving records.
 
 ``merge_latest`` keeps, per key, the latest version of a record as batches
-arrive.  The latest version is a streaming aggregation held in Spark's state
-store: the largest (arrival, record) and, to spot disagreeing records at the
-same latest arrival, the smallest (-arrival, record).  Both are order
-independent, so replays and out-of-order batches change nothing.
-
-In update mode each micro-batch emits the keys it touched with their full
-current state; ``foreachBatch`` writes them under ``changes/batch_id=N`` with
-an overwrite of that one partition, so re-running a batch after a failure is
-idempotent.  Reading the table takes each key's row from its highest batch:
-merge on read, with no rewrite of untouched keys.
+arrive.  Each batch is reduced to one row per key with the bounds that settle
+its current record: the largest (arrival, record) and, to spot disagreeing
+records at the same latest arrival, the smallest (-arrival, record).  Bounds of
+batches combine in any order, so replays and out-of-order batches change nothing.
+
+``foreachBatch`` writes them under ``changes/batch_id=N`` with an overwrite of
+that one partition, so re-running a batch after a failure is idempotent.
+Reading the table combines each key's bounds: merge on read, with no rewrite of
+untouched keys.  A batch costs what its own records cost, however many keys the
+table holds, and no key is held in memory between batches.
 """
 
 from __future__ import annotations
@@ -19,16 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-
-def latest_state(stream: DataFrame, key: str, arrival: str = "received_at") -> DataFrame:
-    """Streaming aggregation: per key, the latest record and whether that latest conflicts."""
-    content = [c for c in stream.columns if c not in (key, arrival)]
-    return stream.groupBy(key).agg(
-        F.max(F.struct(F.col(arrival).alias("_at"), *[F.col(c) for c in content])).alias("_hi"),
-        F.min(
-            F.struct((-F.unix_micros(arrival)).alias("_neg"), *[F.col(c) for c in content])
-        ).alias("_lo"),
-    )
+from ledgerloom.operators.resolve import settled_record, version_bounds
 
 
 def merge_latest(
@@ -40,39 +31,26 @@ def merge_latest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the query that merges ``stream`` into the keyed table under ``root``."""
-    content = [c for c in stream.columns if c not in (key, arrival)]
-    state = latest_state(stream, key, arrival)
+    latest, other = version_bounds([c for c in stream.columns if c not in (key, arrival)], arrival)
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        conflict = F.lit(False)
-        for c in content:
-            conflict = conflict | ~F.col(f"_hi.{c}").eqNullSafe(F.col(f"_lo.{c}"))
-        rows = batch.select(
-            key,
-            *[F.col(f"_hi.{c}").alias(c) for c in content],
-            F.col("_hi._at").alias(arrival),
-            conflict.alias("_conflict"),
-        )
-        rows.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+        bounds = batch.groupBy(key).agg(latest.alias("latest"), other.alias("other"))
+        bounds.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
 
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_changes)
-    )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_changes)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_latest(spark: SparkSession, root: str, key: str, columns: list[str]) -> DataFrame:
-    """The keyed table: each key's row from its highest batch, keys whose latest conflicts left out."""
-    changes = spark.read.parquet(f"{root}/changes")
-    latest = changes.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns if c != key], "_conflict"), "batch_id").alias(
-            "r"
-        )
+def read_latest(
+    spark: SparkSession, root: str, key: str, columns: list[str], arrival: str = "received_at"
+) -> DataFrame:
+    """The keyed table: each key's latest record over all batches, keys whose latest conflicts left out."""
+    bounds = spark.read.parquet(f"{root}/changes").groupBy(key).agg(
+        F.max("latest").alias("latest"), F.min("other").alias("other")
+    )
+    table = bounds.select(key, F.col("latest.at").alias(arrival), settled_record("latest", "other").alias("r"))
+    return table.where(F.col("r").isNotNull()).select(
+        *[F.col(c if c in (key, arrival) else f"r.{c}").alias(c) for c in columns]
     )
-    return latest.where(~F.col("r._conflict")).select(
-        key, *[F.col(f"r.{c}").alias(c) for c in columns if c != key]
-    ).select(*columns)
