@@ -42,6 +42,7 @@ def _card_days(transactions: DataFrame) -> DataFrame:
             (F.col("spent_through") - F.col("spent")).alias("spent_before"),
             "spent_through",
             (F.col("refunded_through") - F.col("refunded")).alias("refunded_before"),
+            "refunded_through",
             F.least("lowest", F.lit(0)).alias("lag"),
         )
     )
@@ -66,17 +67,42 @@ def _on_the_line(transactions: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def _cut_by_spend_day(refunds: DataFrame, days: DataFrame) -> DataFrame:
-    """Refunds cut into one piece for each day whose spends they take from.
+def _day_matches(days: DataFrame) -> DataFrame:
+    """Which days' refunds take from which days' spends: card_id, day, and the ``spends`` of one day.
 
-    A card's days are a short list, bounded by the calendar.
+    A day's spends and a day's refunds each have one stretch on the card's line, so there are at
+    most twice as many matches as days.
     """
-    day = F.struct("spent_before", "spent_through", "day")
-    lists = days.where(F.col("spent_through") > F.col("spent_before")).groupBy("card_id").agg(
-        F.collect_list(day).alias("days")
+    spends = F.struct("day", "spent_before", "spent_through")
+    nothing = F.lit(None).cast("struct<day: date, spent_before: long, spent_through: long>")
+    covered = F.col("spent_through")
+    start = F.least(F.col("refunded_before") + F.col("lag"), covered)
+    end = F.least(F.col("refunded_through") + F.col("lag"), covered)
+    stretches = days.where(F.col("spent_through") > F.col("spent_before")).select(
+        "card_id", F.col("spent_before").alias("at"), spends.alias("spends"), F.lit(None).cast("date").alias("day"),
+        F.lit(None).cast("long").alias("end"),
+    ).unionByName(
+        days.where(end > start).select("card_id", start.alias("at"), nothing.alias("spends"), "day", end.alias("end"))
+    )
+    along = Window.partitionBy("card_id").orderBy("at")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        stretches.withColumn("next", F.lead("at").over(along))
+        .withColumn("spends", F.last("spends", ignorenulls=True).over(so_far))
+        .withColumn("day", F.last("day", ignorenulls=True).over(so_far))
+        .withColumn("end", F.last("end", ignorenulls=True).over(so_far))
+        .where(F.least("next", "end", "spends.spent_through") > F.col("at"))
+        .select("card_id", "day", "spends")
     )
-    touched = F.filter("days", lambda d: (d["spent_through"] > F.col("start")) & (d["spent_before"] < F.col("end")))
-    return refunds.join(lists, "card_id").withColumn("on", F.explode(touched))
+
+
+def _cut_by_spend_day(refunds: DataFrame, days: DataFrame) -> DataFrame:
+    """Refunds cut into one piece for each day whose spends they take from, ``on``.
+
+    Days are matched first, so a refund meets only the spend days that its own day's refunds reach.
+    """
+    touched = (F.col("on.spent_through") > F.col("start")) & (F.col("on.spent_before") < F.col("end"))
+    return refunds.join(_day_matches(days).withColumnRenamed("spends", "on"), ["card_id", "day"]).where(touched)
 
 
 def refund_matching(clean: DataFrame) -> DataFrame:

@@ -116,3 +116,16 @@ def test_estimates_hold_on_what_came_later(spark, data_dir):
     known = [r for r in rows if r.actual is not None]
     assert (len(rows), len(known)) == (24, 12)
     assert sum(abs(r.forecast - float(r.actual)) for r in known) <= 0.1 * sum(float(r.actual) for r in known)
+
+
+def test_refunds_meet_only_the_days_they_take_from(spark):
+    # Made up for the test: one card with a spend and an equal refund on each of 40 days.
+    days = [date(2024, 1 + n // 20, 1 + n % 20) for n in range(40)]
+    rows = [(f"{n:02}{kind}", "VC-1", day, Decimal(f"{kind}5")) for n, day in enumerate(days) for kind in "+-"]
+    clean = spark.createDataFrame(
+        rows, "redemption_id string, card_id string, redemption_date date, redemption_amount decimal(10,2)"
+    )
+    out = refund_matching(clean)
+    assert sorted((r.refund_id, r.spend_id) for r in out.collect()) == [(f"{n:02}-", f"{n:02}+") for n in range(40)]
+    # A list of all a card's days beside each of its refunds would grow with their product.
+    assert "collect_list" not in out._jdf.queryExecution().optimizedPlan().toString()
