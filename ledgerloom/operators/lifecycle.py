@@ -17,17 +17,18 @@ Plan shape.  The transaction table is aggregated to card-months before any
 join, so a card with a huge number of transactions shrinks to one row per
 month in the map-side partial aggregate.  Each card's monthly nets are then
 gathered into a small month -> amount map, joined to the cards on card_id
-alone, and looked up while the ages are generated.  The card side and the map
-side are both hash partitioned on card_id, so the join, the explode and the
-running-sum window share one partitioning and no exchange separates them.  The
-final rollup shuffles only the map-side partial aggregates of the cohort keys.
+alone, and looked up while the ages are generated.  Running nets are summed
+from the same map, so card-months are never sorted, shuffled or held: they pass
+from the explode straight into the map-side partial aggregates of the rollup,
+which alone are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,18 +88,25 @@ def horizon_month(card_issuance: DataFrame, card_redemption: DataFrame) -> Colum
 
 
 def _expand_ages(
-    cards: DataFrame, horizon: Column, term_months: int, carry: tuple[str, ...] = ()
+    cards: DataFrame,
+    horizon: Column,
+    term_months: int,
+    carry: tuple[str, ...] = (),
+    values: Callable[[Column], list[Column]] = lambda age: [],
 ) -> DataFrame:
-    """Explode each card into ages 0..min(term-1, months to the horizon)."""
+    """Explode each card into ages 0..min(term-1, months to the horizon), with the ``values`` of each age."""
     last_age = F.least(F.lit(term_months - 1), month_distance(horizon, F.col("cohort_month")))
-    exploded = cards.where(last_age >= 0).select(
+    exploded = cards.withColumn("last_age", last_age).where(F.col("last_age") >= 0).select(
         "card_id",
         "customer_id",
         "cohort_month",
         "issued_amount",
         *carry,
-        F.explode(F.sequence(F.lit(0), last_age)).alias("age"),
+        F.inline(
+            F.transform(F.sequence(F.lit(0), F.col("last_age")), lambda age: F.struct(age.alias("age"), *values(age)))
+        ),
     )
+    columns = ["card_id", "customer_id", "cohort_month", "issued_amount", "age"]
     return exploded.select(
         "card_id",
         "customer_id",
@@ -106,7 +114,7 @@ def _expand_ages(
         "issued_amount",
         F.add_months("cohort_month", F.col("age")).alias("activity_month"),
         F.col("age").cast(T.ShortType()).alias("months_since_issuance"),
-        *carry,
+        *[c for c in exploded.columns if c not in columns],
     )
 
 
@@ -159,19 +167,26 @@ def activity_cents(
     horizon: Column,
     term_months: int = schemas.TERM_MONTHS,
 ) -> DataFrame:
-    """The spine with face value and each card-month's net in cents (0 when idle).
+    """The spine with face value and each card-month's net and running net in cents (0 when idle).
 
-    Carries the card's currency for currency-split rollups.
+    The running net adds up the card's months from its cohort month on.  Carries the card's currency for currency-split rollups.
     """
+    def nets(age: Column) -> list[Column]:
+        month = F.add_months("cohort_month", age)
+        zero = F.lit(0).cast(T.LongType())
+        running = F.aggregate(
+            F.map_entries("_months"),
+            zero,
+            lambda total, net: total + F.when(net["key"].between(F.col("cohort_month"), month), net["value"]).otherwise(zero),
+        )
+        return [
+            F.coalesce(F.try_element_at("_months", month), zero).alias("month_cents"),
+            F.coalesce(running, zero).alias("running_cents"),
+        ]
+
     with_maps = cards.join(_card_month_maps(clean), "card_id", "left")
-    spine = _expand_ages(with_maps, horizon, term_months, carry=("currency", "_months"))
-    return spine.select(
-        *[c for c in spine.columns if c != "_months"],
-        to_cents("issued_amount").alias("issued_cents"),
-        F.coalesce(F.try_element_at("_months", F.col("activity_month")), F.lit(0))
-        .cast(T.LongType())
-        .alias("month_cents"),
-    )
+    spine = _expand_ages(with_maps, horizon, term_months, carry=("currency",), values=nets)
+    return spine.withColumn("issued_cents", to_cents("issued_amount"))
 
 
 SPINE_COLUMNS = [
@@ -196,24 +211,16 @@ def card_month_activity(activity: DataFrame) -> DataFrame:
 
 
 def balance_cents(activity: DataFrame, term_months: int = schemas.TERM_MONTHS) -> DataFrame:
-    """Running net, clamped cumulative, remaining and breakage per card-month, in cents.
+    """Clamped cumulative, remaining and breakage per card-month of ``activity_cents``, in cents.
 
     The clamp to [0, face value] applies to the raw running sum and never
-    feeds back, so the cumulative can fall from one month to the next.  The
-    window is partitioned by card_id, which the preceding join already
-    guarantees, so it adds a local sort and no exchange.
+    feeds back, so the cumulative can fall from one month to the next.
     """
-    running_window = (
-        Window.partitionBy("card_id")
-        .orderBy("months_since_issuance")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     cumulative = F.least(F.greatest(F.col("running_cents"), F.lit(0)), F.col("issued_cents"))
     expiring = F.col("months_since_issuance") == term_months - 1
     remaining = F.col("issued_cents") - F.col("cumulative_cents")
     return (
-        activity.withColumn("running_cents", F.sum("month_cents").over(running_window))
-        .withColumn("cumulative_cents", cumulative)
+        activity.withColumn("cumulative_cents", cumulative)
         .withColumn("is_expiration_month", expiring)
         .withColumn("remaining_cents", remaining)
         .withColumn(

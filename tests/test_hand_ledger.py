@@ -184,7 +184,9 @@ def test_forecast_only_open_cohorts(mart):
 def test_mart_plan_stays_in_the_jvm_without_cross_joins(stages, capsys):
     stages.cohort_mart.explain(mode="formatted")
     plan = capsys.readouterr().out
-    assert "Window" in plan
+    assert "Generate" in plan
+    # A window would sort every card-month.
+    assert "Window" not in plan
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert operator not in plan
 
@@ -225,3 +227,8 @@ def test_resolution_aggregates_map_side(stages, capsys):
     plan = capsys.readouterr().out
     assert "partial_max" in plan and "partial_min" in plan
     assert "Window" not in plan
+
+
+def test_card_months_are_not_sorted_or_held(stages):
+    for df in (stages.card_balances, stages.cohort_mart):
+        assert "Window" not in df._jdf.queryExecution().optimizedPlan().toString()
