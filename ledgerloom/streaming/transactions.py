@@ -14,9 +14,9 @@ spills, so memory does not grow with the number of ids and cards ever seen.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import schemas
@@ -28,6 +28,10 @@ CLOSE_DAYS = 35
 
 
 CONTENT = [c for c in schemas.CARD_REDEMPTION.names if c not in ("redemption_id", "received_at")]
+# What the dedupe query writes: a record, and the other one where the id's earliest deliveries disagree.
+EMITTED = T.StructType(
+    [*schemas.CARD_REDEMPTION, T.StructField("rival", T.StructType([schemas.CARD_REDEMPTION[c] for c in CONTENT]))]
+)
 
 
 def _first_records(rows: DataFrame) -> DataFrame:
@@ -51,16 +55,16 @@ def _first_records(rows: DataFrame) -> DataFrame:
 def dedupe_first_arrival(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Start the dedupe query: pass each redemption_id on once, with its earliest record.
 
-    A batch writes the ids that no earlier batch has written, under
+    A batch writes the ids that no earlier batch has passed on, under
     ``root/emitted/batch_id=N``, so an id that arrives late or at the very
     instant another batch ended is passed on too.  Ids whose earliest
-    deliveries disagree are not passed on; two such deliveries are kept under
-    ``root/held`` and join the next batch, where an earlier record may settle
-    the id.  What was passed on and what is held tell all there is to know of
-    earlier batches, so no id is held in memory between them.
+    deliveries disagree lie there with the other record as their ``rival``;
+    they are not passed on but join the next batch, where an earlier record may
+    settle the id.  That one table tells all there is to know of earlier
+    batches, so no id is held in memory between them.
 
     A re-run of batch N looks only at earlier batches and overwrites its own
-    partitions, so restarts neither repeat nor lose an id.  A batch noted as
+    partition, so restarts neither repeat nor lose an id.  A batch noted as
     complete under ``root/complete`` is not written again, so its files keep
     their names and a stream that reads them counts each id once.
     """
@@ -69,23 +73,20 @@ def dedupe_first_arrival(stream: DataFrame, root: str, checkpoint: str) -> Strea
         spark = batch.sparkSession
         if read_if_written(spark, f"{root}/complete/batch_id={batch_id}") is not None:
             return
-        held = read_if_written(spark, f"{root}/held")
-        if held is not None:
-            batch = batch.unionByName(held.where(F.col("batch_id") == batch_id - 1).drop("batch_id"))
+        written = read_if_written(spark, f"{root}/emitted")
+        if written is not None:
+            disputed = written.where((F.col("batch_id") == batch_id - 1) & F.col("rival").isNotNull())
+            both = F.explode(F.array(F.struct(*CONTENT), "rival")).alias("record")
+            batch = batch.unionByName(
+                disputed.select("redemption_id", "received_at", both).select("redemption_id", "record.*", "received_at")
+            )
         new = _first_records(batch)
-        emitted = read_if_written(spark, f"{root}/emitted")
-        if emitted is not None:
-            earlier = emitted.where(F.col("batch_id") < batch_id).select("redemption_id")
-            new = new.join(earlier, "redemption_id", "left_anti")
-        new = new.persist(StorageLevel.DISK_ONLY)
-        agreed = new.where(F.col("rival").isNull()).select("redemption_id", "first.*", "received_at")
-        agreed.write.mode("overwrite").parquet(f"{root}/emitted/batch_id={batch_id}")
-        both = F.explode(F.array("first", "rival")).alias("record")
-        disputed = new.where(F.col("rival").isNotNull()).select("redemption_id", "received_at", both)
-        disputed.select("redemption_id", "record.*", "received_at").write.mode("overwrite").parquet(
-            f"{root}/held/batch_id={batch_id}"
+        if written is not None:
+            earlier = written.where((F.col("batch_id") < batch_id) & F.col("rival").isNull())
+            new = new.join(earlier.select("redemption_id"), "redemption_id", "left_anti")
+        new.select("redemption_id", "first.*", "received_at", "rival").write.mode("overwrite").parquet(
+            f"{root}/emitted/batch_id={batch_id}"
         )
-        new.unpersist()
         spark.range(1).write.mode("overwrite").parquet(f"{root}/complete/batch_id={batch_id}")
 
     return (
@@ -98,7 +99,17 @@ def dedupe_first_arrival(stream: DataFrame, root: str, checkpoint: str) -> Strea
 
 def read_emitted(spark: SparkSession, root: str) -> DataFrame:
     """Every record the dedupe query has passed on."""
-    return spark.read.parquet(f"{root}/emitted").select(*schemas.CARD_REDEMPTION.names)
+    return _passed_on(spark.read.schema(EMITTED).parquet(f"{root}/emitted"))
+
+
+def stream_emitted(spark: SparkSession, root: str, max_files: int = 1000) -> DataFrame:
+    """The records the dedupe query passes on, as a stream for further jobs."""
+    files = spark.readStream.schema(EMITTED).option("maxFilesPerTrigger", max_files)
+    return _passed_on(files.parquet(f"{root}/emitted"))
+
+
+def _passed_on(written: DataFrame) -> DataFrame:
+    return written.where(F.col("rival").isNull()).select(*schemas.CARD_REDEMPTION.names)
 
 
 def close_time(month: str = "activity_month"):
