@@ -342,9 +342,8 @@ def customer_rollup(balances: DataFrame) -> DataFrame:
 
     Buyer ids are compared exactly; cards without a buyer form one null row.
     """
-    per_card = balances.groupBy("card_id").agg(
-        F.max("customer_id").alias("customer_id"),
-        F.max("issued_amount").alias("issued_amount"),
+    # A card has one buyer and face value; as keys they leave only numbers to sum up, which needs no sort.
+    per_card = balances.groupBy("card_id", "customer_id", "issued_amount").agg(
         F.max_by("cumulative_redeemed", AGE).alias("redeemed"),
         F.sum("breakage_amount").alias("breakage"),
     )
