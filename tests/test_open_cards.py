@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import behaviours, forecast, lifecycle
+from ledgerloom.operators import behaviours, forecast, lifecycle, reports
 from ledgerloom.plans import ledger as jobs
 from tests.ledger_fixture import ledger
 
@@ -50,3 +50,18 @@ def test_mart_at_a_cut_off_ignores_later_arrivals(spark, tmp_path):
     mart = jobs.mart_as_of_received(spark, str(tmp_path), datetime(2024, 4, 1, tzinfo=timezone.utc))
     built = lifecycle.build_mart(issuance, redemption)
     assert mart.exceptAll(built).count() == 0 and built.exceptAll(mart).count() == 0
+
+
+def test_card_months_are_folded_without_a_sort(spark):
+    st = lifecycle.build_stages(*ledger(spark))
+    jobs_over_months = {
+        "rollup": reports.customer_rollup(st.card_balances),
+        "idle": forecast.dormant_balances(st.card_balances, st.clean_redemptions),
+        "propensity": forecast.breakage_propensity(st.card_balances, st.clean_redemptions),
+        "held out": forecast.score_held_out(st.card_balances, st.clean_redemptions, st.horizon),
+    }
+    for name, df in jobs_over_months.items():
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        folds = [line for line in plan.split("\n") if "Aggregate(keys=[card_id" in line and "months_since_issuance" in line]
+        assert folds and not any("SortAggregate" in line for line in folds), name
+        assert "Window" not in plan, name
