@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ def test_short_history_gives_no_forecast(spark):
     assert [(r.projected_redeemed, r.forecast_breakage) for r in out] == [(None, None)] * 2
 
 
+def test_forecast_builds_the_mart_once(spark):
+    plan = forecast.breakage_forecast(lifecycle.build_mart(*ledger(spark)))._jdf.queryExecution().optimizedPlan()
+    lines = [re.sub(r"#\d+L?|^[\s:+-]+", "", line) for line in plan.toString().split("\n")]
+    marts = [line for line in lines if line.startswith("Aggregate [cohort_month, activity_month")]
+    # Equal aggregates share one shuffle; any difference in their columns makes Spark build the mart again.
+    assert len(marts) > 1 and len(set(marts)) == 1
+
+
 def test_card_without_value_or_spend_is_used_up_at_once(spark):
     issuance, redemption = ledger(spark)
     free = issuance.where("card_id = 'C01'").withColumn("card_id", F.lit("C99"))
