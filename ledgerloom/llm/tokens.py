@@ -44,15 +44,20 @@ class WordEncoder:
             self.known.clear()
         parts = [text.partition(" ") for text in texts]
         cut = [rest.split(" ") if space else [] for _, space, rest in parts]
-        self._learn(set().union(*cut).difference(self.known))
+        tails = [list(map(self.known.get, words)) for words in cut]
+        # Most texts hold known words only; a missing one shows as None.
+        unsure = [i for i, tail in enumerate(tails) if not all(tail)]
+        self._learn({word for i in unsure for word, ids in zip(cut[i], tails[i]) if ids is None})
+        for i in unsure:
+            tails[i] = list(map(self.known.__getitem__, cut[i]))
+        whole = set(unsure).difference(i for i in unsure if all(tails[i]))
         heads = self._plain([first for first, _, _ in parts])
         out = []
-        for text, words, head, (first, _, _) in zip(texts, cut, heads, parts):
-            tail = list(map(self.known.__getitem__, words))
-            if words and _odd(first) or not all(tail):
+        for i, (text, head, (first, _, _)) in enumerate(zip(texts, heads, parts)):
+            if i in whole or cut[i] and _odd(first):
                 out += self._plain([text])
             else:
-                out.append(head + b"".join(tail))
+                out.append(head + b"".join(tails[i]))
         return out
 
     def _learn(self, words: set[str]) -> None:
