@@ -25,6 +25,7 @@ from ledgerloom.sources.tables import read_if_written
 
 # A month closes at midnight UTC this many days after it ends.
 CLOSE_DAYS = 35
+DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
 
 CONTENT = [c for c in schemas.CARD_REDEMPTION.names if c not in ("redemption_id", "received_at")]
@@ -115,9 +116,8 @@ def _passed_on(written: DataFrame) -> DataFrame:
 def close_time(month: str = "activity_month"):
     """Midnight UTC starting the day ``CLOSE_DAYS`` after the month ends."""
     day = F.date_add(F.add_months(F.col(month), 1), CLOSE_DAYS)
-    return F.make_timestamp(
-        F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
-    )
+    # Whole days since 1970 make this plain arithmetic, which is worked out for every record.
+    return F.timestamp_micros(F.unix_date(day).cast("long") * DAY_MICROS)
 
 
 def monthly_nets(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
