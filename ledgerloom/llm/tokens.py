@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -41,23 +42,19 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > WORDS_KEPT:
-            self.known.clear()
+            # The most frequent words came first, so they are the ones worth keeping.
+            self.known = dict(islice(self.known.items(), WORDS_KEPT // 2))
         parts = [text.partition(" ") for text in texts]
         cut = [rest.split(" ") if space else [] for _, space, rest in parts]
-        tails = [list(map(self.known.get, words)) for words in cut]
-        # Most texts hold known words only; a missing one shows as None.
-        unsure = [i for i, tail in enumerate(tails) if not all(tail)]
-        self._learn({word for i in unsure for word, ids in zip(cut[i], tails[i]) if ids is None})
-        for i in unsure:
-            tails[i] = list(map(self.known.__getitem__, cut[i]))
-        whole = set(unsure).difference(i for i in unsure if all(tails[i]))
+        self._learn(set().union(*cut).difference(self.known))
         heads = self._plain([first for first, _, _ in parts])
         out = []
-        for i, (text, head, (first, _, _)) in enumerate(zip(texts, heads, parts)):
-            if i in whole or cut[i] and _odd(first):
+        for text, words, head, (first, _, _) in zip(texts, cut, heads, parts):
+            tail = list(map(self.known.__getitem__, words))
+            if words and _odd(first) or not all(tail):
                 out += self._plain([text])
             else:
-                out.append(head + b"".join(tails[i]))
+                out.append(head + b"".join(tail))
         return out
 
     def _learn(self, words: set[str]) -> None:
@@ -67,7 +64,7 @@ class WordEncoder:
         for start in range(0, len(regular), 4096):
             part = regular[start : start + 4096]
             ids = np.frombuffer(self._plain([" " + " ".join(part)])[0], dtype="<u4")
-            edges = np.append(np.flatnonzero(self.opens_word[ids]), len(ids)) * ID_BYTES
+            edges = (np.append(np.flatnonzero(self.opens_word[ids]), len(ids)) * ID_BYTES).tolist()
             data = ids.tobytes()
             self.known.update(zip(part, (data[a:b] for a, b in zip(edges[:-1], edges[1:]))))
 
