@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom import schemas
 from ledgerloom.operators import audits, lifecycle
-from tests.ledger_fixture import ledger
+from tests.ledger_fixture import issuance_rows, ledger, redemption_rows
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +136,36 @@ def test_first_use_counts_every_active_card_once(spark, data_dir):
         for r in jobs.active_cards(spark, folder).groupBy("cohort_month").count().collect()
     }
     assert per_cohort == active
+
+
+def test_two_builds_in_one_pass_equal_separate_builds(spark):
+    """All rows are made up: later arrivals correct, add, void and dispute earlier records."""
+    early, late = datetime(2024, 4, 2, tzinfo=timezone.utc), datetime(2024, 6, 2, tzinfo=timezone.utc)
+    issuance, redemption = ledger(spark)
+    cards = [
+        ("C01", "U1", "2022-02-10", "70.00", "USD", "ACTIVE"),
+        ("C02", "U2", "2022-01-10", "90.00", "USD", "VOIDED"),
+        ("N01", "U9", "2024-05-10", "30.00", "EUR", "ACTIVE"),
+    ]
+    txs = [
+        ("C01-R1", "C03", "2022-03-05", "11.00"),
+        ("C03-R9", "C03", "2022-04-05", "4.00"),
+        ("C03-R9", "C03", "2022-04-05", "5.00"),
+        ("N01-R1", "N01", "2024-05-12", "30.00"),
+    ]
+    issuance = issuance.unionByName(spark.createDataFrame(issuance_rows(cards, late), schemas.CARD_ISSUANCE))
+    redemption = redemption.unionByName(spark.createDataFrame(redemption_rows(txs, late), schemas.CARD_REDEMPTION))
+    then = F.col("received_at") <= F.lit(early)
+    both = lifecycle.marts_then_and_now(issuance, redemption, then)
+    separate = {
+        "then": lifecycle.build_mart(issuance.where(then), redemption.where(then)),
+        "now": lifecycle.build_mart(issuance, redemption),
+    }
+    for name, mart in separate.items():
+        built = both.where(F.col("build") == name).drop("build")
+        assert mart.count() > 0 and built.exceptAll(mart).count() == 0 and mart.exceptAll(built).count() == 0
+    found = audits.builds_reconcile(both, "then", "now")
+    expected = audits.mart_reconcile(separate["then"], separate["now"])
+    assert expected.count() > 0 and found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sum("hashpartitioning(redemption_id" in line for line in plan.split("\n")) == 1
